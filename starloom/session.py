@@ -67,3 +67,12 @@ def cut_lineage(df, eager: bool = True):
     if df.sparkSession.sparkContext.getCheckpointDir() is None:
         df.sparkSession.sparkContext.setCheckpointDir(workspace(df.sparkSession))
     return df.checkpoint(eager=eager)
+
+
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Delete ``path`` recursively. Only for folders the caller created earlier in the same run
+    (staging data of one job); never call it on an input or output location."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs.delete(hpath, True)

@@ -2,9 +2,16 @@
 
 Used for subscription-level periods: per user, order the plays by time and cut a new period
 wherever the level changes. A window partitioned by user would send each user's whole history
-to one task, and one user may hold a large share of all rows. Here the sequence of each key is
-cut into time buckets; windows run per (key, bucket) and, for the links between buckets, over one
-summary row per (key, bucket). Only run starts, a few per key, are ranked per key.
+to one task, and one user may hold a large share of all rows. Here each key's sequence is cut
+into time buckets:
+
+1. a window per (key, bucket) finds the changes inside the bucket and carries the bucket's
+   element count and last value on its first row;
+2. only those first rows and the in-bucket change rows -- about one row per active bucket plus
+   one per change -- go through a window per key, which links each bucket to the previous one,
+   decides which candidates start a run, and finds each run's successor and length.
+
+No join is needed, and no step sees more than one bucket of raw elements per key.
 """
 
 from __future__ import annotations
@@ -16,53 +23,54 @@ HOUR_MS = 3_600_000
 
 
 def value_runs(events: DataFrame, key: str, ts: str, value: str,
-               bucket_ms: int = HOUR_MS) -> DataFrame:
+               bucket_ms: int = HOUR_MS, weight: str | None = None) -> DataFrame:
     """One row per maximal run of equal ``value`` in each ``key``'s sequence of ``events``.
 
     The sequence is ordered by ``ts`` then ``value`` ascending; ``events`` holds one row per
     element (pass distinct rows when identical rows should count once) and must have no NULL
     ``key`` or ``ts``. Output columns: ``key``, ``value``, ``valid_from`` (ts of the run's first
     element), ``valid_to`` (valid_from of the key's next run, NULL for the last) and ``n`` (the
-    number of elements in the run).
+    number of elements in the run). With ``weight``, each row of ``events`` stands for that
+    many elements and rows must be unique in (key, ts, value).
     """
-    # Elements equal in (key, ts, value) are adjacent in the order; weigh them instead of
-    # ranking each copy.
-    grouped = (events.groupBy(key, ts, value).agg(F.count(F.lit(1)).alias("_n"))
-               .withColumn("_bucket", F.floor(F.col(ts) / F.lit(bucket_ms))))
-
-    in_bucket = Window.partitionBy(key, "_bucket").orderBy(ts, value)
-    elements = (grouped
-                .withColumn("_prev", F.lag(value).over(in_bucket))
-                .withColumn("_first_in_bucket", F.row_number().over(in_bucket) == 1)
-                .withColumn("_before_in_bucket",
-                            F.coalesce(F.sum("_n").over(in_bucket.rowsBetween(Window.unboundedPreceding, -1)),
-                                       F.lit(0))))
-
-    buckets = (grouped.groupBy(key, "_bucket")
-               .agg(F.max(F.struct(ts, value)).alias("_last"), F.sum("_n").alias("_count")))
-    across = Window.partitionBy(key).orderBy("_bucket")
-    buckets = (buckets
-               .withColumn("_has_prev_bucket", F.lag("_bucket").over(across).isNotNull())
-               .withColumn("_prev_bucket_value", F.lag(F.col("_last")[value]).over(across))
-               .withColumn("_before_bucket",
-                           F.coalesce(F.sum("_count").over(across.rowsBetween(Window.unboundedPreceding, -1)),
-                                      F.lit(0)))
-               .withColumn("_key_total", F.sum("_count").over(Window.partitionBy(key)))
-               .select(key, "_bucket", "_has_prev_bucket", "_prev_bucket_value", "_before_bucket",
-                       "_key_total"))
+    # Elements equal in (key, ts, value) are adjacent in the order: weigh them instead.
+    grouped = (events.select(key, ts, value, F.col(weight).alias("_n")) if weight
+               else events.groupBy(key, ts, value).agg(F.count(F.lit(1)).alias("_n")))
+    grouped = grouped.withColumn("_bucket", F.floor(F.col(ts) / F.lit(bucket_ms)))
 
-    starts = (elements
-              .join(buckets, [key, "_bucket"], "inner")
-              .where(
-                  (F.col("_first_in_bucket") & (~F.col("_has_prev_bucket")
-                                                | ~F.col("_prev_bucket_value").eqNullSafe(F.col(value))))
-                  | (~F.col("_first_in_bucket") & ~F.col("_prev").eqNullSafe(F.col(value))))
-              .select(key, value, F.col(ts).alias("valid_from"),
-                      (F.col("_before_bucket") + F.col("_before_in_bucket")).alias("_pos"),
-                      "_key_total"))
+    bucket = Window.partitionBy(key, "_bucket")
+    in_bucket = bucket.orderBy(ts, value)
+    candidates = (grouped
+                  .withColumn("_prev", F.lag(value).over(in_bucket))
+                  .withColumn("_first", F.row_number().over(in_bucket) == 1)
+                  .withColumn("_before_in_bucket",
+                              F.coalesce(F.sum("_n").over(in_bucket.rowsBetween(Window.unboundedPreceding, -1)),
+                                         F.lit(0)))
+                  .withColumn("_bucket_count", F.sum("_n").over(bucket))
+                  .withColumn("_bucket_last", F.max(F.struct(ts, value)).over(bucket)[value])
+                  .where(F.col("_first") | ~F.col("_prev").eqNullSafe(F.col(value))))
 
-    per_key = Window.partitionBy(key).orderBy("valid_from", value)
-    return (starts
-            .withColumn("valid_to", F.lead("valid_from").over(per_key))
-            .withColumn("n", F.coalesce(F.lead("_pos").over(per_key), F.col("_key_total")) - F.col("_pos"))
-            .select(key, value, "valid_from", "valid_to", "n"))
+    per_key = Window.partitionBy(key).orderBy(ts, value)
+    earlier = per_key.rowsBetween(Window.unboundedPreceding, -1)
+    later = per_key.rowsBetween(1, Window.unboundedFollowing)
+    first_count = F.when(F.col("_first"), F.col("_bucket_count"))
+    linked = (candidates
+              .withColumn("_has_prev_bucket", F.count(first_count).over(earlier) > 0)
+              .withColumn("_prev_bucket_last",
+                          F.last(F.when(F.col("_first"), F.col("_bucket_last")), ignorenulls=True).over(earlier))
+              .withColumn("_pos", F.coalesce(F.sum(first_count).over(earlier), F.lit(0))
+                          + F.col("_before_in_bucket"))
+              .withColumn("_key_total", F.sum(first_count).over(Window.partitionBy(key)))
+              .withColumn("_start",
+                          F.when(F.col("_first"),
+                                 ~F.col("_has_prev_bucket")
+                                 | ~F.col("_prev_bucket_last").eqNullSafe(F.col(value)))
+                          .otherwise(True)))
+    # Successor run: the next candidate that starts a run, within the same per-key window.
+    with_next = (linked
+                 .withColumn("valid_to", F.first(F.when(F.col("_start"), F.col(ts)), ignorenulls=True).over(later))
+                 .withColumn("_next_pos", F.first(F.when(F.col("_start"), F.col("_pos")), ignorenulls=True).over(later))
+                 .where(F.col("_start")))
+    return with_next.select(
+        key, value, F.col(ts).alias("valid_from"), "valid_to",
+        (F.coalesce(F.col("_next_pos"), F.col("_key_total")) - F.col("_pos")).alias("n"))

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.functions.time import utc_date, utc_hour, year_month
+from starloom.operators.dedup import distinct_row_counts
 from starloom.operators.matching import catalog_keys
 from starloom.operators.ranking import top_k_with_ties
 from starloom.operators.runs import value_runs
@@ -38,11 +39,14 @@ def user_play_counts(log: DataFrame) -> DataFrame:
 
 def user_sessions(log: DataFrame) -> DataFrame:
     """One row per session over distinct log rows: user, first and last event time, duration,
-    events and plays."""
-    return (log.distinct().groupBy(F.col("sessionId").alias("session_id"))
+    events and plays. Distinct rows are counted per (session, user, ts, item, page) without a
+    full-row shuffle (see :mod:`starloom.operators.dedup`)."""
+    keys = ["sessionId", "userId", "ts", "itemInSession", "page"]
+    rows = distinct_row_counts(log, keys)
+    return (rows.groupBy(F.col("sessionId").alias("session_id"))
             .agg(F.max("userId").alias("user_id"), F.min("ts").alias("first_ts"),
-                 F.max("ts").alias("last_ts"), F.count(F.lit(1)).alias("events"),
-                 F.count(F.when(F.col("page") == "NextSong", 1)).alias("plays"))
+                 F.max("ts").alias("last_ts"), F.sum("n").alias("events"),
+                 F.coalesce(F.sum(F.when(F.col("page") == "NextSong", F.col("n"))), F.lit(0)).alias("plays"))
             .withColumn("duration_ms", F.col("last_ts") - F.col("first_ts"))
             .select("session_id", "user_id", "first_ts", "last_ts", "duration_ms", "events", "plays"))
 
@@ -89,10 +93,10 @@ def churned_users(log: DataFrame) -> DataFrame:
     rows = _known_rows(log)
     cancels = (rows.where(F.col("page") == CANCEL_PAGE)
                .groupBy("userId").agg(F.min("ts").alias("cancel_ts")))
-    before = (rows.where(F.col("page") == "NextSong").distinct()
-              .join(cancels, "userId")
+    plays_per_ts = distinct_row_counts(rows.where(F.col("page") == "NextSong"), ["userId", "ts"])
+    before = (plays_per_ts.join(cancels, "userId")
               .where(F.col("ts") < F.col("cancel_ts"))
-              .groupBy("userId").agg(F.count(F.lit(1)).alias("_plays")))
+              .groupBy("userId").agg(F.sum("n").alias("_plays")))
     return (cancels.join(before, "userId", "left")
             .select(F.col("userId").alias("user_id"), "cancel_ts",
                     F.coalesce("_plays", F.lit(0)).cast("long").alias("plays_before")))
@@ -114,7 +118,8 @@ def dim_users_current(log: DataFrame) -> DataFrame:
 def dim_users_history(log: DataFrame) -> DataFrame:
     """Subscription-level periods per user: maximal runs of plays with one level, ordered by
     time then level; identical rows count once."""
-    runs = value_runs(known_user_plays(log).distinct(), "userId", "ts", "level")
+    elements = distinct_row_counts(known_user_plays(log), ["userId", "ts", "level"])
+    runs = value_runs(elements, "userId", "ts", "level", weight="n")
     return runs.select(F.col("userId").alias("user_id"), "level", "valid_from", "valid_to",
                        F.col("n").alias("plays"))
 

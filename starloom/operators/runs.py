@@ -58,8 +58,10 @@ def value_runs(events: DataFrame, key: str, ts: str, value: str,
               .withColumn("_has_prev_bucket", F.count(first_count).over(earlier) > 0)
               .withColumn("_prev_bucket_last",
                           F.last(F.when(F.col("_first"), F.col("_bucket_last")), ignorenulls=True).over(earlier))
-              .withColumn("_pos", F.coalesce(F.sum(first_count).over(earlier), F.lit(0))
-                          + F.col("_before_in_bucket"))
+              # Elements of all buckets up to and including this row's, minus this bucket's own,
+              # plus those before the row inside its bucket.
+              .withColumn("_pos", F.sum(first_count).over(per_key.rowsBetween(Window.unboundedPreceding, 0))
+                          - F.col("_bucket_count") + F.col("_before_in_bucket"))
               .withColumn("_key_total", F.sum(first_count).over(Window.partitionBy(key)))
               .withColumn("_start",
                           F.when(F.col("_first"),

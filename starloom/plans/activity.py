@@ -187,3 +187,9 @@ def match_rate_by_month(log: DataFrame, catalog: DataFrame) -> DataFrame:
             .agg(F.sum("_n").alias("plays"), F.coalesce(F.sum(F.when(F.col("_hit"), F.col("_n"))), F.lit(0))
                  .alias("matched"))
             .withColumn("rate", F.col("matched") / F.col("plays")))
+
+
+def daily_plays_by_level(log: DataFrame) -> DataFrame:
+    """Plays per UTC day and subscription level, with distinct listeners (known users only)."""
+    return (known_user_plays(log).groupBy(utc_date("ts").alias("day"), "level")
+            .agg(F.count(F.lit(1)).alias("plays"), F.countDistinct("userId").alias("listeners")))

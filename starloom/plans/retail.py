@@ -99,16 +99,16 @@ def matched_totals(customers: DataFrame, orders: DataFrame, salesmen: DataFrame)
 
 def sales_summary_matched(customer_lo: DataFrame, customer_ny: DataFrame, orders: DataFrame,
                           salesman_lo: DataFrame, salesman_ny: DataFrame,
-                          precision: int = 10) -> DataFrame:
+                          precision: int = 10, sort: bool = True) -> DataFrame:
     """Rounded sales per salesman (name, city) over fully matched orders, shards de-duplicated,
-    as ``decimal(precision, 2)`` sorted by name (NULL first). A total that does not fit the
-    decimal fails the query."""
+    as ``decimal(precision, 2)``, sorted by name (NULL first) unless ``sort`` is off (for
+    reports that build on it). A total that does not fit the decimal fails the query."""
     totals = matched_totals(merge_customers(customer_lo, customer_ny, True), orders,
                             merge_salesmen(salesman_lo, salesman_ny, True))
-    return (totals.select("name", "city",
-                          to_decimal_checked(round_half_up(F.col("total")), precision, 2)
-                          .alias("total_purch_amt"))
-            .orderBy(F.col("name").asc_nulls_first()))
+    summary = totals.select("name", "city",
+                            to_decimal_checked(round_half_up(F.col("total")), precision, 2)
+                            .alias("total_purch_amt"))
+    return summary.orderBy(F.col("name").asc_nulls_first()) if sort else summary
 
 
 def sales_summary_outer(customer_lo: DataFrame, customer_ny: DataFrame, orders: DataFrame,
@@ -238,3 +238,24 @@ def customer_conflicts(customer_lo: DataFrame, customer_ny: DataFrame) -> DataFr
     return (rows.groupBy("customer_id")
             .agg(F.count(F.lit(1)).alias("versions"), F.countDistinct("city").alias("cities"))
             .where(F.col("versions") >= 2))
+
+
+def order_credit_mismatch(customer_lo: DataFrame, customer_ny: DataFrame, orders: DataFrame) -> DataFrame:
+    """Per credited salesman_id: order lines of known customers, and how many of them are
+    credited to a salesman that is not the account salesman of any of the customer's rows.
+
+    The summaries credit the order's salesman, not the customer's; this report shows how often
+    the two disagree. Orders are counted per (customer_id, salesman_id) before the join.
+    """
+    accounts = (merge_customers(customer_lo, customer_ny, False)
+                .select("customer_id", F.col("salesman_id").alias("_account")).distinct())
+    known = accounts.select("customer_id").distinct()
+    pairs = (orders.where(F.col("salesman_id").isNotNull())
+             .groupBy("customer_id", "salesman_id").agg(F.count(F.lit(1)).alias("_lines"))
+             .join(known, "customer_id"))
+    matches = accounts.select("customer_id", F.col("_account").alias("salesman_id"), F.lit(True).alias("_own"))
+    flagged = pairs.join(matches, ["customer_id", "salesman_id"], "left")
+    return (flagged.groupBy("salesman_id")
+            .agg(F.sum("_lines").alias("order_lines"),
+                 F.coalesce(F.sum(F.when(F.col("_own").isNull(), F.col("_lines"))), F.lit(0)).alias("mismatched"))
+            .withColumn("mismatch_share", F.col("mismatched") / F.col("order_lines")))

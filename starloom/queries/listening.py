@@ -212,3 +212,7 @@ def log_quarantine(spark: SparkSession, tables: str) -> DataFrame:
     out = scratch_path(spark, "log-quarantine")
     quality.write_log_split(_log(spark, tables), f"{out}/clean", f"{out}/quarantine")
     return spark.read.parquet(f"{out}/quarantine")
+
+
+def daily_plays_by_level(spark: SparkSession, tables: str) -> DataFrame:
+    return activity.daily_plays_by_level(_log(spark, tables))

@@ -33,17 +33,20 @@ def sales_summary_outer(spark: SparkSession, tables: str) -> DataFrame:
     return retail.sales_summary_outer(*_summary_inputs(spark, tables))
 
 
+def _matched_unsorted(spark: SparkSession, tables: str) -> DataFrame:
+    return retail.sales_summary_matched(*_summary_inputs(spark, tables), sort=False)
+
+
 def sort_ascending(spark: SparkSession, tables: str) -> DataFrame:
-    return retail.sort_by_name(sales_summary_matched(spark, tables))
+    return retail.sort_by_name(_matched_unsorted(spark, tables))
 
 
 def sales_summary_diff(spark: SparkSession, tables: str) -> DataFrame:
-    return retail.sales_summary_diff(sales_summary_matched(spark, tables),
-                                     sales_summary_outer(spark, tables))
+    return retail.sales_summary_diff(_matched_unsorted(spark, tables), sales_summary_outer(spark, tables))
 
 
 def top_salesmen_by_city(spark: SparkSession, tables: str) -> DataFrame:
-    return retail.top_salesmen_by_city(sales_summary_matched(spark, tables))
+    return retail.top_salesmen_by_city(_matched_unsorted(spark, tables))
 
 
 def join_inner_chain(spark: SparkSession, tables: str) -> DataFrame:
@@ -156,3 +159,8 @@ def orders_orphans(spark: SparkSession, tables: str) -> DataFrame:
 def customer_conflicts(spark: SparkSession, tables: str) -> DataFrame:
     t = _tables(spark, tables)
     return retail.customer_conflicts(t["customer_lo"], t["customer_ny"])
+
+
+def order_credit_mismatch(spark: SparkSession, tables: str) -> DataFrame:
+    t = _tables(spark, tables)
+    return retail.order_credit_mismatch(t["customer_lo"], t["customer_ny"], t["retail_orders"])

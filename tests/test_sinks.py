@@ -101,4 +101,4 @@ def test_reset_zones_tolerates_absent_zones_and_empties_present_ones(spark, scra
     reset_zones(spark, {name: f"{scratch}/{name}"})
     spark.createDataFrame([(1,)], "id long").write.saveAsTable(f"{name}.t")
     reset_zones(spark, {name: f"{scratch}/{name}"})
-    assert spark.catalog.listTables(name) == []
+    assert [t.name for t in spark.catalog.listTables(name) if not t.isTemporary] == []

@@ -217,17 +217,25 @@ def stored_amount_per_customer(orders: DataFrame, precision: int = 10) -> DataFr
 def orders_orphans(customer_lo: DataFrame, customer_ny: DataFrame, salesman_lo: DataFrame,
                    salesman_ny: DataFrame, orders: DataFrame) -> DataFrame:
     """Order lines that cannot be attributed: customer NULL or in neither shard
-    (``no_customer``), else salesman NULL or in neither shard (``no_salesman``)."""
+    (``no_customer``), else salesman NULL or in neither shard (``no_salesman``).
+
+    The checks run on the distinct (customer_id, salesman_id) pairs of the orders, a narrow
+    map-side aggregate; the order lines are then joined once, null-safely, to the failing pairs.
+    """
     known_customers = (merge_customers(customer_lo, customer_ny, False)
                        .select(F.col("customer_id").alias("_known_customer")).distinct())
     known_salesmen = (merge_salesmen(salesman_lo, salesman_ny, False)
                       .select(F.col("salesman_id").alias("_known_salesman")).distinct())
-    flagged = (orders
-               .join(known_customers, orders["customer_id"] == known_customers["_known_customer"], "left")
-               .join(known_salesmen, orders["salesman_id"] == known_salesmen["_known_salesman"], "left"))
+    pairs = orders.select(F.col("customer_id").alias("_c"), F.col("salesman_id").alias("_s")).distinct()
     reason = (F.when(F.col("_known_customer").isNull(), F.lit("no_customer"))
               .when(F.col("_known_salesman").isNull(), F.lit("no_salesman")))
-    return (flagged.withColumn("reason", reason).where(F.col("reason").isNotNull())
+    failing = (pairs
+               .join(known_customers, pairs["_c"] == known_customers["_known_customer"], "left")
+               .join(known_salesmen, pairs["_s"] == known_salesmen["_known_salesman"], "left")
+               .withColumn("reason", reason).where(F.col("reason").isNotNull())
+               .select("_c", "_s", "reason"))
+    match = orders["customer_id"].eqNullSafe(failing["_c"]) & orders["salesman_id"].eqNullSafe(failing["_s"])
+    return (orders.join(failing, match, "inner")
             .select("ord_no", "purch_amt", "ord_date", "customer_id", "salesman_id", "reason"))
 
 

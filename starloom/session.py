@@ -38,11 +38,13 @@ def build_session(app_name: str = "starloom", master: str | None = None,
 def workspace(spark: SparkSession) -> str:
     """The shared folder for staged and intermediate data: the session's checkpoint folder.
 
-    On a cluster this is ``spark.checkpoint.dir``, a folder every executor can reach. Only when
-    the session names none (a local test session) is a fresh local folder chosen and set.
+    On a cluster this is ``spark.checkpoint.dir``, a folder every executor can reach; a cluster
+    session without one is an error. Only a local session without one gets a fresh local folder.
     """
     path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not path:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder shared by all executors")
         path = tempfile.mkdtemp(prefix="starloom-")
         spark.sparkContext.setCheckpointDir(path)
     return path.rstrip("/")

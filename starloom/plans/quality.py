@@ -60,3 +60,53 @@ def artist_conflicts(catalog: DataFrame) -> DataFrame:
                           "artist_longitude").distinct()
     return (sets.groupBy("artist_id").agg(F.count(F.lit(1)).alias("versions"))
             .where(F.col("versions") >= 2))
+
+
+def catalog_gap_causes(log: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Why plays miss the catalog, per cause: plays and distinct (artist, song, length) triples.
+
+    Causes, first that applies: ``missing_fields`` (artist, song or length NULL),
+    ``length_drift`` (a catalog record has exactly this artist and title but another or no
+    duration),
+    ``name_variant`` (a record matches after trimming and lower-casing artist and title),
+    ``song_absent`` (nothing close). Plays are counted per triple before any join, and the
+    catalog side is reduced to distinct name pairs.
+    """
+    plays = log.where(F.col("page") == "NextSong")
+    counts = plays.groupBy("artist", "song", "length").agg(F.count(F.lit(1)).alias("_plays"))
+    exact = catalog.select(F.col("artist_name").alias("artist"), F.col("title").alias("song"),
+                           F.col("duration").alias("length")).dropna().distinct()
+    unmatched = counts.join(exact, ["artist", "song", "length"], "left_anti")
+    names = (catalog.select(F.col("artist_name").alias("artist"), F.col("title").alias("song"))
+             .dropna().distinct().withColumn("_same_names", F.lit(True)))
+
+    def folded(c):
+        return F.lower(F.trim(F.col(c)))
+
+    variants = (catalog.select(folded("artist_name").alias("_fa"), folded("title").alias("_fs"))
+                .dropna().distinct().withColumn("_variant", F.lit(True)))
+    flagged = (unmatched.join(names, ["artist", "song"], "left")
+               .join(variants, (folded("artist") == F.col("_fa")) & (folded("song") == F.col("_fs")), "left"))
+    cause = (F.when(F.col("artist").isNull() | F.col("song").isNull() | F.col("length").isNull(),
+                    F.lit("missing_fields"))
+             .when(F.col("_same_names"), F.lit("length_drift"))
+             .when(F.col("_variant"), F.lit("name_variant"))
+             .otherwise(F.lit("song_absent")))
+    return (flagged.groupBy(cause.alias("cause"))
+            .agg(F.sum("_plays").alias("plays"), F.count(F.lit(1)).alias("triples")))
+
+
+def late_arrivals_by_day(log: DataFrame) -> DataFrame:
+    """Per day file: rows, rows dated (UTC) before the file's day, and the most days late.
+
+    The file's day is read from its name (``log-data/YYYY-MM-DD-events.json``). Rows without a
+    timestamp or with one in seconds are not judged.
+    """
+    from starloom.functions.time import utc_date
+    file_day = F.to_date(F.regexp_extract("file_path", r"(\d{4}-\d{2}-\d{2})", 1))
+    judged = F.col("ts").isNotNull() & (F.col("ts") >= MIN_EPOCH_MS)
+    days_late = F.when(judged, F.datediff(file_day, utc_date("ts")))
+    return (log.groupBy("file_path", file_day.alias("file_day"))
+            .agg(F.count(F.lit(1)).alias("rows"),
+                 F.count(F.when(days_late > 0, 1)).alias("late_rows"),
+                 F.max(F.when(days_late > 0, days_late)).alias("max_days_late")))

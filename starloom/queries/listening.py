@@ -216,3 +216,11 @@ def log_quarantine(spark: SparkSession, tables: str) -> DataFrame:
 
 def daily_plays_by_level(spark: SparkSession, tables: str) -> DataFrame:
     return activity.daily_plays_by_level(_log(spark, tables))
+
+
+def catalog_gap_causes(spark: SparkSession, tables: str) -> DataFrame:
+    return quality.catalog_gap_causes(_log(spark, tables), _catalog(spark, tables))
+
+
+def late_arrivals_by_day(spark: SparkSession, tables: str) -> DataFrame:
+    return quality.late_arrivals_by_day(_log(spark, tables))

@@ -121,16 +121,13 @@ def sales_summary_outer(customer_lo: DataFrame, customer_ny: DataFrame, orders:
     """
     customers = merge_customers(customer_lo, customer_ny, False)
     salesmen = merge_salesmen(salesman_lo, salesman_ny, False).select("salesman_id", "name", "city")
-    pairs = _pair_totals(orders)
-    copies = _copies(customers)
-    with_orders = (pairs.join(copies, "customer_id")
-                   .join(salesmen, "salesman_id", "left")
-                   .select("name", "city", (F.col("_amt0") * F.col("_copies")).alias("amt")))
-    without_orders = (copies.join(pairs.select("customer_id"), "customer_id", "left_anti")
-                      .select(F.lit(None).cast("string").alias("name"),
-                              F.lit(None).cast("string").alias("city"), F.lit(0.0).alias("amt")))
-    return (with_orders.unionByName(without_orders)
-            .groupBy("name", "city").agg(F.sum("amt").alias("tot_purch_amt")))
+    # Left joins from the customers: a customer id without orders keeps one row with NULL
+    # salesman and amount, which lands in the (NULL, NULL) group with 0.
+    return (_copies(customers)
+            .join(_pair_totals(orders), "customer_id", "left")
+            .join(salesmen, "salesman_id", "left")
+            .groupBy("name", "city")
+            .agg(F.sum(coalesce_zero(F.col("_amt0")) * F.col("_copies")).alias("tot_purch_amt")))
 
 
 def sort_by_name(summary: DataFrame) -> DataFrame:

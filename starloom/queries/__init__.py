@@ -9,11 +9,11 @@ tables (as views named after them); the test suite runs it in DuckDB and compare
 from importlib import resources
 
 
-def reference_sql(name: str) -> str:
+def report_sql(name: str) -> str:
     """The SQL statement of the report ``name`` (see ``sql/``)."""
     return resources.files(__package__).joinpath("sql", f"{name}.sql").read_text()
 
 
-def reference_sql_names() -> list[str]:
+def report_sql_names() -> list[str]:
     folder = resources.files(__package__).joinpath("sql")
     return sorted(p.name[:-4] for p in folder.iterdir() if p.name.endswith(".sql"))

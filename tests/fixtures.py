@@ -1,5 +1,6 @@
 """Small hand-made inputs with the awkward cases: repeated rows, one key with two rows,
-namesakes, NULL amounts, unknown ids, exact-match near misses and NULL timestamps."""
+namesakes, NULL amounts, unknown ids, exact-match near misses and NULL timestamps.
+All names, places and events here are made up for the tests."""
 
 from __future__ import annotations
 

@@ -3,7 +3,7 @@ on the regular tables and on the small copy full of NULLs, repeated rows and rep
 
 import pytest
 
-from starloom.queries import listening, reference_sql, reference_sql_names, retail
+from starloom.queries import listening, report_sql, report_sql_names, retail
 from tests.compare import assert_same_rows, data_dir, duckdb_rows
 
 
@@ -15,11 +15,11 @@ def report(name):
     raise LookupError(name)
 
 
-@pytest.mark.parametrize("name", reference_sql_names())
+@pytest.mark.parametrize("name", report_sql_names())
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_report_matches_sql(spark, name, scale):
     folder = data_dir(scale)
     df = report(name)(spark, folder)
-    cols, expected = duckdb_rows(folder, reference_sql(name))
+    cols, expected = duckdb_rows(folder, report_sql(name))
     assert df.columns == cols
     assert_same_rows([tuple(r) for r in df.collect()], expected)

@@ -38,41 +38,43 @@ def value_runs(events: DataFrame, key: str, ts: str, value: str,
                else events.groupBy(key, ts, value).agg(F.count(F.lit(1)).alias("_n")))
     grouped = grouped.withColumn("_bucket", F.floor(F.col(ts) / F.lit(bucket_ms)))
 
-    bucket = Window.partitionBy(key, "_bucket")
-    in_bucket = bucket.orderBy(ts, value)
-    candidates = (grouped
-                  .withColumn("_prev", F.lag(value).over(in_bucket))
-                  .withColumn("_first", F.row_number().over(in_bucket) == 1)
-                  .withColumn("_before_in_bucket",
-                              F.coalesce(F.sum("_n").over(in_bucket.rowsBetween(Window.unboundedPreceding, -1)),
-                                         F.lit(0)))
-                  .withColumn("_bucket_count", F.sum("_n").over(bucket))
-                  .withColumn("_bucket_last", F.max(F.struct(ts, value)).over(bucket)[value])
-                  .where(F.col("_first") | ~F.col("_prev").eqNullSafe(F.col(value))))
+    in_bucket = Window.partitionBy(key, "_bucket").orderBy(ts, value)
+    # Whole-bucket aggregates share the ordered spec (full frame); each stage below is one
+    # select, so Spark evaluates its window functions in a single Window operator.
+    bucket = in_bucket.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    candidates = (grouped.select(
+        key, ts, value, "_n",
+        F.lag(value).over(in_bucket).alias("_prev"),
+        (F.row_number().over(in_bucket) == 1).alias("_first"),
+        F.coalesce(F.sum("_n").over(in_bucket.rowsBetween(Window.unboundedPreceding, -1)),
+                   F.lit(0)).alias("_before_in_bucket"),
+        F.sum("_n").over(bucket).alias("_bucket_count"),
+        F.max(F.struct(ts, value)).over(bucket)[value].alias("_bucket_last"))
+        .where(F.col("_first") | ~F.col("_prev").eqNullSafe(F.col(value))))
 
     per_key = Window.partitionBy(key).orderBy(ts, value)
     earlier = per_key.rowsBetween(Window.unboundedPreceding, -1)
+    through = per_key.rowsBetween(Window.unboundedPreceding, 0)
+    whole = per_key.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     later = per_key.rowsBetween(1, Window.unboundedFollowing)
     first_count = F.when(F.col("_first"), F.col("_bucket_count"))
-    linked = (candidates
-              .withColumn("_has_prev_bucket", F.count(first_count).over(earlier) > 0)
-              .withColumn("_prev_bucket_last",
-                          F.last(F.when(F.col("_first"), F.col("_bucket_last")), ignorenulls=True).over(earlier))
-              # Elements of all buckets up to and including this row's, minus this bucket's own,
-              # plus those before the row inside its bucket.
-              .withColumn("_pos", F.sum(first_count).over(per_key.rowsBetween(Window.unboundedPreceding, 0))
-                          - F.col("_bucket_count") + F.col("_before_in_bucket"))
-              .withColumn("_key_total", F.sum(first_count).over(Window.partitionBy(key)))
-              .withColumn("_start",
-                          F.when(F.col("_first"),
-                                 ~F.col("_has_prev_bucket")
-                                 | ~F.col("_prev_bucket_last").eqNullSafe(F.col(value)))
-                          .otherwise(True)))
-    # Successor run: the next candidate that starts a run, within the same per-key window.
-    with_next = (linked
-                 .withColumn("valid_to", F.first(F.when(F.col("_start"), F.col(ts)), ignorenulls=True).over(later))
-                 .withColumn("_next_pos", F.first(F.when(F.col("_start"), F.col("_pos")), ignorenulls=True).over(later))
-                 .where(F.col("_start")))
-    return with_next.select(
+    linked = candidates.select(
+        key, ts, value, "_first",
+        (F.count(first_count).over(earlier) > 0).alias("_has_prev_bucket"),
+        F.last(F.when(F.col("_first"), F.col("_bucket_last")), ignorenulls=True).over(earlier)
+        .alias("_prev_bucket_last"),
+        # Elements of all buckets up to and including this row's, minus this bucket's own,
+        # plus those before the row inside its bucket.
+        (F.sum(first_count).over(through) - F.col("_bucket_count") + F.col("_before_in_bucket")).alias("_pos"),
+        F.sum(first_count).over(whole).alias("_key_total"))
+    starts_at = F.when(F.col("_first"), ~F.col("_has_prev_bucket")
+                       | ~F.col("_prev_bucket_last").eqNullSafe(F.col(value))).otherwise(True)
+    flagged = linked.withColumn("_start", starts_at)
+    # Successor run: the next candidate that starts a run, in the same per-key order.
+    with_next = flagged.select(
+        key, value, ts, "_start", "_pos", "_key_total",
+        F.first(F.when(F.col("_start"), F.col(ts)), ignorenulls=True).over(later).alias("valid_to"),
+        F.first(F.when(F.col("_start"), F.col("_pos")), ignorenulls=True).over(later).alias("_next_pos"))
+    return with_next.where(F.col("_start")).select(
         key, value, F.col(ts).alias("valid_from"), "valid_to",
         (F.coalesce(F.col("_next_pos"), F.col("_key_total")) - F.col("_pos")).alias("n"))

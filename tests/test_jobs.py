@@ -55,6 +55,16 @@ def test_listening_load_with_the_fact_subtree(spark, scratch):
     stored_equals_plans(spark, f"{scratch}/out", listening.catalog_subtree(catalog_frame(spark)))
 
 
+def test_listening_load_with_another_songs_layout(spark, scratch):
+    write_listening_input(spark, f"{scratch}/in")
+    run_listening_load(spark, f"{scratch}/in", f"{scratch}/out", datasets=("songs",),
+                       partitioning={"songs": ["year"]})
+    folders = sorted(n for n in os.listdir(f"{scratch}/out/songs") if not n.startswith((".", "_")))
+    assert folders == ["year=0", "year=2001"]
+    stored = spark.read.parquet(f"{scratch}/out/songs")
+    assert sorted(r.song_id for r in stored.collect()) == ["SO1", "SO2"]
+
+
 def test_listening_load_after_a_stopped_run(spark, scratch):
     write_listening_input(spark, f"{scratch}/in")
     out = f"{scratch}/out"

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from starloom.functions.time import calendar_parts, millis_to_seconds
 from starloom.plans import activity, listening, quality

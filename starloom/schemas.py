@@ -10,19 +10,20 @@ from pyspark.sql import types as T
 STR, LONG, INT, DOUBLE, DATE = T.StringType(), T.LongType(), T.IntegerType(), T.DoubleType(), T.DateType()
 
 
-def _schema(*fields: tuple[str, T.DataType]) -> T.StructType:
+def schema_of(*fields: tuple[str, T.DataType]) -> T.StructType:
+    """A schema of nullable fields, in order."""
     return T.StructType([T.StructField(name, dtype, True) for name, dtype in fields])
 
 
 # Raw inputs -----------------------------------------------------------------------------------
 
-SONG_RECORD = _schema(
+SONG_RECORD = schema_of(
     ("song_id", STR), ("num_songs", LONG), ("title", STR), ("artist_id", STR),
     ("artist_name", STR), ("artist_location", STR), ("artist_latitude", DOUBLE),
     ("artist_longitude", DOUBLE), ("year", LONG), ("duration", DOUBLE),
 )
 
-LOG_EVENT = _schema(
+LOG_EVENT = schema_of(
     ("ts", LONG), ("userId", STR), ("sessionId", LONG), ("itemInSession", LONG),
     ("page", STR), ("auth", STR), ("method", STR), ("status", LONG), ("level", STR),
     ("firstName", STR), ("lastName", STR), ("gender", STR), ("location", STR),
@@ -30,36 +31,39 @@ LOG_EVENT = _schema(
     ("length", DOUBLE),
 )
 
-CUSTOMER = _schema(
+CUSTOMER = schema_of(
     ("customer_id", LONG), ("cust_name", STR), ("city", STR), ("grade", LONG),
     ("salesman_id", LONG),
 )
 
-SALESMAN = _schema(("salesman_id", LONG), ("name", STR), ("city", STR), ("commission", DOUBLE))
+SALESMAN = schema_of(("salesman_id", LONG), ("name", STR), ("city", STR), ("commission", DOUBLE))
 
-ORDER = _schema(
+ORDER = schema_of(
     ("ord_no", LONG), ("purch_amt", DOUBLE), ("ord_date", DATE), ("customer_id", LONG),
     ("salesman_id", LONG),
 )
 
 # Star-schema outputs --------------------------------------------------------------------------
 
-SONGS = _schema(("song_id", STR), ("title", STR), ("artist_id", STR), ("year", LONG),
+SONGS = schema_of(("song_id", STR), ("title", STR), ("artist_id", STR), ("year", LONG),
                 ("duration", DOUBLE))
-ARTISTS = _schema(("artist_id", STR), ("name", STR), ("location", STR), ("latitude", DOUBLE),
+ARTISTS = schema_of(("artist_id", STR), ("name", STR), ("location", STR), ("latitude", DOUBLE),
                   ("longitude", DOUBLE))
-USERS = _schema(("user_id", STR), ("first_name", STR), ("last_name", STR), ("gender", STR),
+USERS = schema_of(("user_id", STR), ("first_name", STR), ("last_name", STR), ("gender", STR),
                 ("level", STR))
-TIME = _schema(("ts", LONG), ("start_time", STR), ("year", INT), ("month", INT), ("week", INT),
+TIME = schema_of(("ts", LONG), ("start_time", STR), ("year", INT), ("month", INT), ("week", INT),
                ("weekday", INT), ("day", INT), ("hour", INT))
-SONGPLAYS = _schema(("ts", LONG), ("year", INT), ("month", INT), ("user_id", STR), ("level", STR),
+SONGPLAYS = schema_of(("ts", LONG), ("year", INT), ("month", INT), ("user_id", STR), ("level", STR),
                     ("song_id", STR), ("artist_id", STR), ("session_id", LONG),
                     ("artist_location", STR), ("user_agent", STR))
 
+CURRENT_USERS = schema_of(("user_id", STR), ("first_name", STR), ("last_name", STR), ("gender", STR),
+                          ("level", STR), ("last_ts", LONG))
+
 # Retail summaries -----------------------------------------------------------------------------
 
-MATCHED_SUMMARY = _schema(("name", STR), ("city", STR), ("total_purch_amt", T.DecimalType(10, 2)))
-OUTER_SUMMARY = _schema(("name", STR), ("city", STR), ("tot_purch_amt", DOUBLE))
+MATCHED_SUMMARY = schema_of(("name", STR), ("city", STR), ("total_purch_amt", T.DecimalType(10, 2)))
+OUTER_SUMMARY = schema_of(("name", STR), ("city", STR), ("tot_purch_amt", DOUBLE))
 
 
 def ddl(schema: T.StructType) -> str:

@@ -35,7 +35,7 @@ def test_overwrite_replaces_old_rows_and_partitions(spark, scratch):
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", "static")
     assert not os.path.exists(f"{path}/year=1990")
     assert os.path.exists(f"{path}/year=__HIVE_DEFAULT_PARTITION__")
-    schema = schemas._schema(("ts", schemas.LONG), ("start_time", schemas.STR), ("year", schemas.INT),
+    schema = schemas.schema_of(("ts", schemas.LONG), ("start_time", schemas.STR), ("year", schemas.INT),
                              ("month", schemas.INT))
     assert sorted(map(tuple, read_dataset(spark, path, schema).collect()), key=str) == \
         [(2, "y", 2019, 5), (3, None, None, None)]
@@ -59,7 +59,7 @@ def test_merge_partitions_rewrites_only_touched_partitions(spark, scratch):
 
 def test_upsert_keeps_latest_per_key_and_untouched_keys(spark, scratch):
     path = f"{scratch}/users"
-    schema = schemas._schema(("user_id", schemas.STR), ("level", schemas.STR), ("last_ts", schemas.LONG))
+    schema = schemas.schema_of(("user_id", schemas.STR), ("level", schemas.STR), ("last_ts", schemas.LONG))
     upsert_latest(spark.createDataFrame([("a", "free", 5), ("b", "free", 5)], schema), path, schema,
                   "user_id", ["last_ts", "level"], buckets=4)
     upsert_latest(spark.createDataFrame([("a", "paid", 9), ("b", "paid", 1), ("c", "free", 2)], schema), path,

@@ -160,3 +160,25 @@ def test_retail_external_fails_on_unparseable_values(spark, scratch):
     spark.sql(f"CREATE DATABASE {processed} LOCATION '{scratch}/{processed}'")
     with pytest.raises(Exception):
         run_retail_external(spark, sources, raw, processed)
+
+
+def test_listening_load_with_an_empty_log(spark, scratch):
+    for row in catalog_frame(spark).collect():
+        record = {k: v for k, v in row.asDict().items() if v is not None and k != "file_path"}
+        path = os.path.join(f"{scratch}/in", row.file_path)
+        os.makedirs(os.path.dirname(path), exist_ok=True)
+        with open(path, "a") as f:
+            f.write(json.dumps(record) + "\n")
+    os.makedirs(f"{scratch}/in/log-data")
+    open(f"{scratch}/in/log-data/2019-01-01-events.json", "w").close()
+    run_listening_load(spark, f"{scratch}/in", f"{scratch}/out")
+    counts = {r.table_name: r.row_count for r in dataset_row_counts(spark, f"{scratch}/out").collect()}
+    assert counts == {"songs": 2, "artists": 2, "users": 0, "time": 0, "songplays": 0}
+
+
+def test_summaries_without_orders(spark):
+    c_lo, c_ny, orders, s_lo, s_ny = retail_frames(spark)
+    none = orders.where(F.lit(False))
+    assert retail.sales_summary_matched(c_lo, c_ny, none, s_lo, s_ny).count() == 0
+    outer = [tuple(r) for r in retail.sales_summary_outer(c_lo, c_ny, none, s_lo, s_ny).collect()]
+    assert outer == [(None, None, 0.0)]

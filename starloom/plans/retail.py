@@ -76,7 +76,7 @@ def join_left_chain(customers: DataFrame, orders: DataFrame, salesmen: DataFrame
 # Summaries ------------------------------------------------------------------------------------
 
 def _pair_totals(orders: DataFrame) -> DataFrame:
-    """Per (customer_id, salesman_id): NULL-skipping sum, NULL-as-zero sum and line count."""
+    """Per (customer_id, salesman_id): the NULL-skipping sum and the NULL-as-zero sum of amounts."""
     return (orders.groupBy("customer_id", "salesman_id")
             .agg(F.sum("purch_amt").alias("_amt"),
                  F.sum(coalesce_zero(F.col("purch_amt"))).alias("_amt0")))

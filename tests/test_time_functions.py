@@ -31,3 +31,23 @@ def test_parts_are_utc_in_any_session_zone(spark, zone):
 def test_millis_to_seconds_keeps_the_fraction(spark):
     row = spark.createDataFrame([(1609459200500,)], "ts long").select(millis_to_seconds("ts").alias("s")).first()
     assert row.s == 1609459200.5
+
+
+def python_parts(ts):
+    import datetime
+    seconds = int(ts / 1000) if ts >= 0 else -int(-ts / 1000)  # cut toward zero
+    moment = datetime.datetime(1970, 1, 1) + datetime.timedelta(seconds=seconds)
+    return (moment.strftime("%Y-%m-%d %H:%M:%S"), moment.year, moment.month, moment.isocalendar()[1],
+            moment.isoweekday() % 7 + 1, moment.day, moment.hour)
+
+
+def test_parts_match_python_on_random_timestamps(spark):
+    import random
+    rnd = random.Random(11)
+    values = [rnd.randint(-2_000_000_000_000, 4_000_000_000_000) for _ in range(300)]
+    values += [rnd.randint(-10_000, 10_000) for _ in range(50)]            # around the epoch
+    values += [rnd.randint(1_500_000_000, 1_600_000_000) for _ in range(50)]  # seconds, not ms
+    df = spark.createDataFrame([(v,) for v in values], "ts long")
+    got = {r.ts: tuple(r)[1:] for r in df.withColumns(calendar_parts("ts")).collect()}
+    for v in values:
+        assert got[v] == python_parts(v), v

@@ -193,3 +193,16 @@ def daily_plays_by_level(log: DataFrame) -> DataFrame:
     """Plays per UTC day and subscription level, with distinct listeners (known users only)."""
     return (known_user_plays(log).groupBy(utc_date("ts").alias("day"), "level")
             .agg(F.count(F.lit(1)).alias("plays"), F.countDistinct("userId").alias("listeners")))
+
+
+SESSION_GAP_MS = 30 * 60 * 1000
+
+
+def listening_sessions_by_gap(log: DataFrame, gap_ms: int = SESSION_GAP_MS) -> DataFrame:
+    """Each user's plays cut into sessions at more than ``gap_ms`` (default 30 minutes) without
+    a play; identical rows count once. One row per session: user_id, session_start and
+    session_end (first and last play time) and plays."""
+    from starloom.operators.sessions import gap_sessions
+    elements = distinct_row_counts(known_user_plays(log), ["userId", "ts"])
+    return (gap_sessions(elements, "userId", "ts", gap_ms, weight="n")
+            .select(F.col("userId").alias("user_id"), "session_start", "session_end", F.col("n").alias("plays")))

@@ -223,3 +223,7 @@ def catalog_gap_causes(spark: SparkSession, tables: str) -> DataFrame:
 
 def late_arrivals_by_day(spark: SparkSession, tables: str) -> DataFrame:
     return quality.late_arrivals_by_day(_log(spark, tables))
+
+
+def listening_sessions_by_gap(spark: SparkSession, tables: str) -> DataFrame:
+    return activity.listening_sessions_by_gap(_log(spark, tables))

@@ -104,3 +104,36 @@ def test_union_by_position_aligns_types_and_names(spark):
     assert sorted(map(tuple, union_by_position([a, b]).collect())) == [(1, "x"), (1, "x"), (2, "y")]
     assert sorted(map(tuple, union_by_position([a, b], distinct=True).collect())) == [(1, "x"), (2, "y")]
     assert union_by_position([a, b]).schema == a.schema
+
+
+def brute_sessions(events, gap):
+    by_key = defaultdict(list)
+    for key, ts in events:
+        by_key[key].append(ts)
+    out = []
+    for key, seq in by_key.items():
+        seq.sort()
+        sessions = []
+        for ts in seq:
+            if sessions and ts - sessions[-1][1] <= gap:
+                sessions[-1][1] = ts
+                sessions[-1][2] += 1
+            else:
+                sessions.append([ts, ts, 1])
+        out += [(key, a, b, n) for a, b, n in sessions]
+    return sorted(out, key=str)
+
+
+@pytest.mark.parametrize("seed", [21, 22])
+def test_gap_sessions_match_brute_force(spark, seed):
+    from starloom.operators.sessions import gap_sessions
+    rnd = random.Random(seed)
+    events = []
+    for key in ("a", "b", "c"):
+        ts = rnd.randint(0, 10_000_000)
+        for _ in range(rnd.randint(1, 250)):
+            ts += rnd.choice([0, 1, 60_000, 1_799_999, 1_800_000, 1_800_001, 3_600_000, 9_000_000])
+            events.append((key, ts))
+    df = spark.createDataFrame(events, "k string, ts long")
+    got = sorted((tuple(r) for r in gap_sessions(df, "k", "ts", 1_800_000).collect()), key=str)
+    assert got == brute_sessions(events, 1_800_000)

@@ -93,10 +93,13 @@ def churned_users(log: DataFrame) -> DataFrame:
     rows = _known_rows(log)
     cancels = (rows.where(F.col("page") == CANCEL_PAGE)
                .groupBy("userId").agg(F.min("ts").alias("cancel_ts")))
-    plays_per_ts = distinct_row_counts(rows.where(F.col("page") == "NextSong"), ["userId", "ts"])
-    before = (plays_per_ts.join(cancels, "userId")
+    # Only churned users' plays before their cancellation are de-duplicated: the join to one
+    # row per churned user filters before any wide shuffle.
+    before = (rows.where(F.col("page") == "NextSong")
+              .join(cancels, "userId")
               .where(F.col("ts") < F.col("cancel_ts"))
-              .groupBy("userId").agg(F.sum("n").alias("_plays")))
+              .drop("cancel_ts").distinct()
+              .groupBy("userId").agg(F.count(F.lit(1)).alias("_plays")))
     return (cancels.join(before, "userId", "left")
             .select(F.col("userId").alias("user_id"), "cancel_ts",
                     F.coalesce("_plays", F.lit(0)).cast("long").alias("plays_before")))

@@ -10,7 +10,7 @@ from starloom.queries import retail as R
 from starloom.sinks.datasets import read_dataset, write_dataset
 from tests.compare import data_dir
 
-REPORTS = ["fact_songplays", "dim_users_history", "user_sessions", "top_artists", "match_rate_by_month",
+REPORTS = ["fact_songplays", "dim_users_history", "user_sessions", "listening_sessions_by_gap", "top_artists", "match_rate_by_month",
            "churned_users", "sales_summary_matched", "sales_summary_outer", "orders_orphans"]
 
 

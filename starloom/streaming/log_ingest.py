@@ -16,6 +16,8 @@ from pyspark.sql.streaming import StreamingQuery
 from starloom import schemas
 from starloom.jobs.incremental import add_log_increment
 
+KEEP_FILES_FOR = "36500d"
+
 
 def start_log_ingest(spark: SparkSession, log_folder: str, catalog: DataFrame, fact_path: str,
                      checkpoint: str, available_now: bool = True,
@@ -26,7 +28,9 @@ def start_log_ingest(spark: SparkSession, log_folder: str, catalog: DataFrame, f
     ``available_now`` processes what has arrived and stops (scheduled runs); otherwise the
     query keeps polling every ``processing_time``. ``files_per_batch`` bounds a micro-batch.
     """
-    reader = spark.readStream.schema(schemas.LOG_EVENT)
+    # The file source skips files much older than the newest one it has seen (7 days by
+    # default); late day files must never be skipped, so that window is widened.
+    reader = spark.readStream.schema(schemas.LOG_EVENT).option("maxFileAge", KEEP_FILES_FOR)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     log = reader.json(log_folder)

@@ -23,6 +23,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from starloom import schemas
 from starloom.functions.numeric import coalesce_zero
+from starloom.streaming.log_ingest import KEEP_FILES_FOR
 
 
 def _customer_copies(customers: DataFrame) -> DataFrame:
@@ -34,7 +35,8 @@ def start_sales_summary(spark: SparkSession, orders_folder: str, customers: Data
                         fmt: str = "parquet") -> list[StreamingQuery]:
     """Start both queries over the order files in ``orders_folder``; ``customers`` and
     ``salesmen`` are all rows of both shards of each (repeats kept)."""
-    orders = spark.readStream.schema(schemas.ORDER).format(fmt).load(orders_folder)
+    orders = (spark.readStream.schema(schemas.ORDER).format(fmt)
+              .option("maxFileAge", KEEP_FILES_FOR).load(orders_folder))
     copies = _customer_copies(customers)
     sales = salesmen.select("salesman_id", "name", "city")
     totals = (orders.join(copies, "customer_id")

@@ -70,3 +70,17 @@ def test_sales_summary_stream_equals_the_batch_summary(spark, scratch):
         want = {(r.name, r.city): round(r.tot_purch_amt, 2)
                 for r in retail.sales_summary_outer(c_lo, c_ny, so_far, s_lo, s_ny).collect()}
         assert got == want
+
+
+def test_log_ingest_takes_late_files_with_old_modification_times(spark, scratch):
+    catalog = catalog_frame(spark)
+    fact, ckpt = f"{scratch}/songplays", f"{scratch}/_ckpt"
+    write_day_file(scratch, "2021-01-02-events.json", WAVES[0], spark)
+    start_log_ingest(spark, f"{scratch}/log-data", catalog, fact, ckpt).awaitTermination()
+    late = f"{scratch}/log-data/2021-01-01-events.json"
+    write_day_file(scratch, "2021-01-01-events.json", WAVES[1] + WAVES[2], spark)
+    month_ago = os.path.getmtime(f"{scratch}/log-data/2021-01-02-events.json") - 30 * 86400
+    os.utime(late, (month_ago, month_ago))
+    start_log_ingest(spark, f"{scratch}/log-data", catalog, fact, ckpt).awaitTermination()
+    stored = sorted(map(tuple, read_dataset(spark, fact, schemas.SONGPLAYS).collect()), key=str)
+    assert stored == expected_fact(spark)

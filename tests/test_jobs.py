@@ -182,3 +182,11 @@ def test_summaries_without_orders(spark):
     assert retail.sales_summary_matched(c_lo, c_ny, none, s_lo, s_ny).count() == 0
     outer = [tuple(r) for r in retail.sales_summary_outer(c_lo, c_ny, none, s_lo, s_ny).collect()]
     assert outer == [(None, None, 0.0)]
+
+
+def test_listening_load_fails_on_a_malformed_catalog_line(spark, scratch):
+    write_listening_input(spark, f"{scratch}/in")
+    with open(f"{scratch}/in/song-data/A/B/C/TRSO2.json", "a") as f:
+        f.write('{"song_id": "SO9", \n')  # a deliberately broken line, made up for the test
+    with pytest.raises(Exception):
+        run_listening_load(spark, f"{scratch}/in", f"{scratch}/out")

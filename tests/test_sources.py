@@ -86,3 +86,14 @@ def test_land_files_takes_one_feed_and_names_sources(spark, scratch):
     rows = land_files(spark, f"{scratch}/landing", "customer_*.csv", f"{scratch}/working", schemas.CUSTOMER)
     assert sorted((r.customer_id, r.source_file) for r in rows.collect()) == \
         [(1, "customer_lo.csv"), (2, "customer_ny.csv")]
+
+
+def test_malformed_lines_follow_the_bad_record_policy(spark, scratch):
+    # A deliberately broken JSON line, made up for the test.
+    _write(f"{scratch}/log-data/2019-01-01-events.json",
+           json.dumps({"ts": 1, "page": "NextSong"}) + "\n" + '{"ts": 2, "page": \n')
+    kept = read_event_log(spark, scratch, schemas.LOG_EVENT).collect()
+    assert len(kept) == 2 and sum(r.ts is None for r in kept) == 1
+    assert [r.ts for r in read_event_log(spark, scratch, schemas.LOG_EVENT, "drop").collect()] == [1]
+    with pytest.raises(Exception):
+        read_event_log(spark, scratch, schemas.LOG_EVENT, "fail").collect()

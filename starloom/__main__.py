@@ -33,24 +33,28 @@ def _report(name: str):
 
 
 def main(argv: list[str] | None = None) -> None:
-    parser = argparse.ArgumentParser(prog="starloom")
+    parser = argparse.ArgumentParser(prog="starloom", description="Listening and retail loads and reports on Spark.")
     sub = parser.add_subparsers(dest="command", required=True)
-    p = sub.add_parser("listening-load")
-    p.add_argument("input")
-    p.add_argument("output")
-    p.add_argument("--fact-subfolders", default="*/*/*")
-    for name in ("retail-refresh", "retail-external"):
-        p = sub.add_parser(name)
-        p.add_argument("csv_dir")
-        p.add_argument("raw_zone")
-        p.add_argument("processed_zone")
-        p.add_argument("--raw-location")
-        p.add_argument("--processed-location")
-        p.add_argument("--mode", default="overwrite", choices=["overwrite", "append"])
-    p = sub.add_parser("report")
-    p.add_argument("name")
-    p.add_argument("tables")
-    p.add_argument("output")
+    p = sub.add_parser("listening-load", help="song catalog and event log JSON to the five star-schema datasets")
+    p.add_argument("input", help="folder holding song-data/ and log-data/")
+    p.add_argument("output", help="folder for songs, artists, users, time and songplays")
+    p.add_argument("--fact-subfolders", default="*/*/*",
+                   help="catalog subfolders the songplays are matched against (default: all)")
+    helps = {"retail-refresh": "reset zones, load five CSV extracts, store the matched summary",
+             "retail-external": "register the shards in place, load orders, store the outer summary"}
+    for name, text in helps.items():
+        p = sub.add_parser(name, help=text)
+        p.add_argument("csv_dir", help="folder holding the five CSV extracts")
+        p.add_argument("raw_zone", help="database for the raw tables")
+        p.add_argument("processed_zone", help="database for the summary table")
+        p.add_argument("--raw-location", help="storage folder of the raw zone (refresh only)")
+        p.add_argument("--processed-location", help="storage folder of the processed zone (refresh only)")
+        p.add_argument("--mode", default="overwrite", choices=["overwrite", "append"],
+                       help="replace or append orders and summary rows (external load only)")
+    p = sub.add_parser("report", help="run one named report and write it as Parquet")
+    p.add_argument("name", help="report name, e.g. top_songs_monthly")
+    p.add_argument("tables", help="folder holding the Parquet tables")
+    p.add_argument("output", help="folder to write the report to")
     args = parser.parse_args(argv)
 
     spark = build_session()

@@ -102,3 +102,15 @@ def test_reset_zones_tolerates_absent_zones_and_empties_present_ones(spark, scra
     spark.createDataFrame([(1,)], "id long").write.saveAsTable(f"{name}.t")
     reset_zones(spark, {name: f"{scratch}/{name}"})
     assert [t.name for t in spark.catalog.listTables(name) if not t.isTemporary] == []
+
+
+def test_many_partition_values_get_one_file_per_folder(spark, scratch):
+    rows = [(f"SO{i}", f"AR{i % 40}", 2000 + i % 3) for i in range(600)]
+    df = spark.createDataFrame(rows, "song_id string, artist_id string, year long")
+    write_dataset(df, f"{scratch}/songs", ["artist_id", "year"], many_partition_values=True)
+    counts = {}
+    for root, _, names in os.walk(f"{scratch}/songs"):
+        data = [n for n in names if n.endswith(".parquet")]
+        if data:
+            counts[os.path.relpath(root, f"{scratch}/songs")] = len(data)
+    assert len(counts) == 120 and set(counts.values()) == {1}

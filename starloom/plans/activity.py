@@ -4,9 +4,10 @@ All aggregations here are algebraic (counts, sums, min/max, ``max`` of a struct
 "latest row" picks, HyperLogLog sketches, quantile sketches), so Spark combines them map-side
 before the shuffle and a user who produces a large share of all events costs no more than a
 partial aggregate per task. Exact distinct counts are planned by Spark as a two-level
-aggregation keyed by (group, value), which spreads a hot group over many tasks. The only
-order-dependent report, level periods, uses the bucketed run detection of
-:mod:`starloom.operators.runs`; top-k reports use :mod:`starloom.operators.ranking`.
+aggregation keyed by (group, value), which spreads a hot group over many tasks. The
+order-dependent reports -- level periods and gap sessions -- use the bucketed operators of
+:mod:`starloom.operators.runs` and :mod:`starloom.operators.sessions`, and level conversions
+order only the (few) periods of each user; top-k reports use :mod:`starloom.operators.ranking`.
 """
 
 from __future__ import annotations

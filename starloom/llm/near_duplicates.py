@@ -3,20 +3,20 @@
 Two documents are linked when their sets of five-word shingles have a Jaccard similarity of at
 least 0.75. The work is split so that no step holds a group of copies in one task:
 
-1. Each document becomes 96 MinHash samples, folded two ways: 24 bands of 4 samples (documents
-   meet where a band is equal; a pair at 0.75 shares no band once in 9,000) and an odd sketch, a
-   512-bit parity bitmap whose XOR with another counts the samples in which two documents differ.
+1. Each document gets 24 bands of 4 MinHash samples; documents meet where a band is equal (a pair
+   at 0.75 shares no band once in 9,000). It also gets an odd sketch: up to 1,024 further MinHash
+   samples folded into a parity bitmap, whose XOR with another counts the samples in which two
+   documents differ.
 2. Equal shingle sets are merged first, so exact copies never form pairs.
 3. In each band bucket every set is compared with the bucket's smallest document. Where that
    leaves several components in a bucket, the sets outside its most frequent component are
    compared with all sets of other components. Pairs inside a component add nothing and are
    skipped, so every pair of a bucket is either compared or known to be connected.
-4. Sketches drop pairs that are far from the threshold; the rest are confirmed on full sets.
+4. Sketches drop pairs that are too far from the threshold; the rest are confirmed on full sets.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -32,19 +32,33 @@ from starloom.session import cut_lineage
 
 BANDS, ROWS = 24, 4
 SAMPLES = BANDS * ROWS
-SKETCH_BITS = 512
+SKETCH_SAMPLE_BITS = 10
+SKETCH_BITS = 2048
 SIMILARITY_PERCENT = 75
-SIGNATURE = ("doc_id bigint, n_shingles bigint, fingerprint binary, sketch array<bigint>, "
+SIGNATURE = ("doc_id bigint, n_shingles bigint, fingerprint binary, n_samples int, sketch array<bigint>, "
              "bands array<bigint>")
 
 
-def sketch_distance_limit(similarity: float = SIMILARITY_PERCENT / 100) -> int:
-    """Differing sketch bits beyond which a pair is dropped unconfirmed: five standard errors of
-    the sampled similarity, and four of the bit count, away from the threshold."""
-    lowest = similarity - 5 * math.sqrt(similarity * (1 - similarity) / SAMPLES)
-    differing = 2 * SAMPLES * (1 - lowest)
-    bits = SKETCH_BITS / 2 * (1 - math.exp(-2 * differing / SKETCH_BITS))
-    return math.ceil(bits + 4 * math.sqrt(bits) / 2)
+def _may_be_linked() -> str:
+    """SQL condition on rows ``x`` and ``y`` that holds for all linked pairs, but for errors beyond
+    five standard deviations.
+
+    Of the ``u`` samples that two documents have together, a share as large as their similarity is
+    equal, with the deviation of a draw without replacement from the shingles of both. The
+    differing bits ``z`` estimate the differing samples within an eighth.
+    """
+    share = SIMILARITY_PERCENT / 100
+    z = " + ".join(f"bit_count(x.sketch[{i}] ^ y.sketch[{i}])" for i in range(SKETCH_BITS // 64))
+    half = SKETCH_BITS / 2
+    differing = f"-{half} * ln(1 - least({z}, {half} - 8) / {half})"
+    u = "greatest(x.n_samples, y.n_samples)"
+    left_out = f"greatest(0, 1 - {u} * {1 + share} / (x.n_shingles + y.n_shingles))"
+    deviation = f"sqrt({1.15 * share * (1 - share)} * {u} * {left_out})"
+    return (f"least(x.n_shingles, y.n_shingles) * 100 >= {SIMILARITY_PERCENT} * greatest(x.n_shingles, y.n_shingles)"
+            f" AND 0.875 * ({differing}) <= x.n_samples + y.n_samples - {2 * share} * {u} + 10 * {deviation} + 2")
+
+
+MAY_BE_LINKED = _may_be_linked()
 
 
 def _sample_constants() -> tuple[np.ndarray, np.ndarray]:
@@ -58,12 +72,12 @@ def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     factors, salts = _sample_constants()
     weights = salts[:ROWS] | np.uint64(1)
     for batch in batches:
-        sizes, prints, sketches, bands = [], [], [], []
+        sizes, prints, sampled, sketches, bands = [], [], [], [], []
         for text in batch["text"]:
             shingles = np.unique(window_hashes(hashes.of(split_words(text.as_py()))))
             sizes.append(len(shingles))
             if not len(shingles):
-                prints.append(None), sketches.append(None), bands.append(None)
+                prints.append(None), sampled.append(0), sketches.append(None), bands.append(None)
                 continue
             prints.append(xxhash.xxh3_128_digest(shingles.tobytes()))
             samples = np.full(SAMPLES, np.iinfo(np.uint64).max, np.uint64)
@@ -71,16 +85,19 @@ def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 block = shingles[start:start + 4096] * factors
                 np.minimum(samples, block.min(axis=1), out=samples)
             samples = mix(samples + salts)
-            odd = np.bincount((samples >> np.uint64(40)).astype(np.int64) % SKETCH_BITS,
-                              minlength=SKETCH_BITS) & 1
-            sketches.append(np.packbits(odd.astype(np.uint8)).view(np.int64))
             bands.append(mix((samples.reshape(BANDS, ROWS) * weights).sum(axis=1)
                              + np.arange(BANDS, dtype=np.uint64)).view(np.int64))
+            # Shingles are sorted hashes: the first in each range of values is the range's minimum.
+            part = shingles >> np.uint64(64 - SKETCH_SAMPLE_BITS)
+            lowest = mix(shingles[np.flatnonzero(np.diff(part, prepend=part[:1] + np.uint64(1)))])
+            odd = np.bincount((lowest % np.uint64(SKETCH_BITS)).astype(np.int64), minlength=SKETCH_BITS) & 1
+            sampled.append(len(lowest))
+            sketches.append(np.packbits(odd.astype(np.uint8)).view(np.int64))
         longs = pa.list_(pa.int64())
         yield pa.RecordBatch.from_arrays(
             [batch["doc_id"], pa.array(sizes, pa.int64()), pa.array(prints, pa.binary()),
-             pa.array(sketches, longs), pa.array(bands, longs)],
-            ["doc_id", "n_shingles", "fingerprint", "sketch", "bands"])
+             pa.array(sampled, pa.int32()), pa.array(sketches, longs), pa.array(bands, longs)],
+            ["doc_id", "n_shingles", "fingerprint", "n_samples", "sketch", "bands"])
 
 
 def _texts(docs: DataFrame) -> DataFrame:
@@ -88,17 +105,13 @@ def _texts(docs: DataFrame) -> DataFrame:
                        F.coalesce(F.col("text"), F.lit("")).cast("binary").alias("text"))
 
 
-DIFFERING_BITS = " + ".join(f"bit_count(x.sketch[{i}] ^ y.sketch[{i}])"
-                            for i in range(SKETCH_BITS // 64))
-
-
 def _confirmed(pairs: DataFrame, nodes: DataFrame, docs: DataFrame) -> DataFrame:
     """The pairs ``(a, b)`` that are linked, by sketch and then by full shingle sets."""
-    sketch = nodes.select("node", "sketch")
+    sketch = nodes.select("node", "n_shingles", "n_samples", "sketch")
     close = cut_lineage(
         pairs.join(sketch.alias("x"), F.col("a") == F.col("x.node"))
         .join(sketch.alias("y"), F.col("b") == F.col("y.node"))
-        .where(f"{DIFFERING_BITS} <= {sketch_distance_limit()}").select("a", "b").distinct())
+        .where(MAY_BE_LINKED).select("a", "b").distinct())
     needed = key_bitmap(close.select(F.explode(F.array("a", "b")).alias("id")), F.xxhash64("id"))
     needed = docs.sparkSession.sparkContext.broadcast(needed)
 
@@ -134,9 +147,9 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     signatures = cut_lineage(_texts(docs).mapInArrow(_signatures, SIGNATURE))
     nodes = cut_lineage(
         signatures.where("fingerprint IS NOT NULL AND doc_id IS NOT NULL").groupBy("fingerprint")
-        .agg(F.min("doc_id").alias("node"), F.first("sketch").alias("sketch"),
-             F.first("bands").alias("bands")))
-    members = nodes.select("node", F.explode("bands").alias("bucket"))
+        .agg(F.min("doc_id").alias("node"),
+             *(F.first(c).alias(c) for c in ("n_shingles", "n_samples", "sketch", "bands"))))
+    members = nodes.select("node", F.posexplode("bands").alias("band", "bucket"))
     firsts = (members.groupBy("bucket").agg(F.min("node").alias("first"), F.count("*").alias("n"))
               .where("n > 1"))
     shared = cut_lineage(members.join(firsts, "bucket"))
@@ -147,16 +160,18 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     labels = connected_components(links)
     placed = cut_lineage(
         shared.where("n > 2").join(labels, "node", "left")
-        .select("bucket", "node", F.coalesce("component", "node").alias("component")))
+        .select("bucket", "band", "node", F.coalesce("component", "node").alias("component")))
     usual = (placed.groupBy("bucket", "component").count().groupBy("bucket")
              .agg(F.max_by("component", F.struct("count", "component")).alias("usual"),
                   F.count("*").alias("components")).where("components > 1"))
-    apart = (placed.join(usual, "bucket").join(nodes.select("node", "sketch"), "node"))
+    apart = placed.join(usual, "bucket").join(nodes.drop("fingerprint"), "node")
+    # Each pair is met once: from outside, and in the first bucket that both share.
+    once = ("(y.component = y.usual OR x.node < y.node)"
+            " AND NOT exists(sequence(0, x.band), i -> i < x.band AND x.bands[i] = y.bands[i])")
     rest = (apart.where("component <> usual").alias("x")
-            .join(apart.alias("y"), F.expr("x.bucket = y.bucket AND x.component <> y.component"
-                                           f" AND {DIFFERING_BITS} <= {sketch_distance_limit()}"))
-            .select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b"))
-            .distinct())
+            .join(apart.alias("y"), F.expr(
+                f"x.bucket = y.bucket AND x.component <> y.component AND {MAY_BE_LINKED} AND {once}"))
+            .select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")))
     more = cut_lineage(_confirmed(rest, nodes, docs))
     if more.limit(1).count():
         labels = connected_components(links.union(more))

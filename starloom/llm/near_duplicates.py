@@ -105,13 +105,16 @@ def _texts(docs: DataFrame) -> DataFrame:
                        F.coalesce(F.col("text"), F.lit("")).cast("binary").alias("text"))
 
 
-def _confirmed(pairs: DataFrame, nodes: DataFrame, docs: DataFrame) -> DataFrame:
-    """The pairs ``(a, b)`` that are linked, by sketch and then by full shingle sets."""
+def _close(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The pairs ``(a, b)`` whose sketches leave a link possible."""
     sketch = nodes.select("node", "n_shingles", "n_samples", "sketch")
-    close = cut_lineage(
-        pairs.join(sketch.alias("x"), F.col("a") == F.col("x.node"))
-        .join(sketch.alias("y"), F.col("b") == F.col("y.node"))
-        .where(MAY_BE_LINKED).select("a", "b").distinct())
+    return (pairs.join(sketch.alias("x"), F.col("a") == F.col("x.node"))
+            .join(sketch.alias("y"), F.col("b") == F.col("y.node")).where(MAY_BE_LINKED).select("a", "b"))
+
+
+def _confirmed(pairs: DataFrame, docs: DataFrame) -> DataFrame:
+    """The pairs ``(a, b)`` that are linked by their full shingle sets."""
+    close = cut_lineage(pairs)
     needed = key_bitmap(close.select(F.explode(F.array("a", "b")).alias("id")), F.xxhash64("id"))
     needed = docs.sparkSession.sparkContext.broadcast(needed)
 
@@ -153,9 +156,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     firsts = (members.groupBy("bucket").agg(F.min("node").alias("first"), F.count("*").alias("n"))
               .where("n > 1"))
     shared = cut_lineage(members.join(firsts, "bucket"))
-    links = cut_lineage(_confirmed(
-        shared.where("node <> first").select(F.col("first").alias("a"), F.col("node").alias("b"))
-        .distinct(), nodes, docs))
+    to_first = shared.where("node <> first").select(F.col("first").alias("a"), F.col("node").alias("b")).distinct()
+    links = cut_lineage(_confirmed(_close(to_first, nodes), docs))
 
     labels = connected_components(links)
     placed = cut_lineage(
@@ -172,7 +174,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
             .join(apart.alias("y"), F.expr(
                 f"x.bucket = y.bucket AND x.component <> y.component AND {MAY_BE_LINKED} AND {once}"))
             .select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")))
-    more = cut_lineage(_confirmed(rest, nodes, docs))
+    more = cut_lineage(_confirmed(rest, docs))
     if more.limit(1).count():
         labels = connected_components(links.union(more))
 

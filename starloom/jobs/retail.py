@@ -63,11 +63,7 @@ def run_retail_external(spark: SparkSession, sources: dict[str, str], raw_zone:
     declared = {"customer_lo": schemas.CUSTOMER, "customer_ny": schemas.CUSTOMER,
                 "salesman_lo": schemas.SALESMAN, "salesman_ny": schemas.SALESMAN}
     for name, schema in declared.items():
-        register_csv_table(spark, f"{raw_zone}.{name}", sources[name], schema)
-        if validate:
-            # Parse every column once: reports read only some columns, and a bad value in an
-            # unread column would otherwise pass unnoticed.
-            spark.table(f"{raw_zone}.{name}").write.format("noop").mode("overwrite").save()
+        register_csv_table(spark, f"{raw_zone}.{name}", sources[name], schema, fail_on_bad_value=validate)
     load_csv_table(spark, sources["orders"], f"{raw_zone}.orders", mode)
 
     table = f"{processed_zone}.{OUTER_TABLE}"

@@ -9,7 +9,8 @@ into time buckets:
    element count and last value on its first row;
 2. only those first rows and the in-bucket change rows -- about one row per active bucket plus
    one per change -- go through a window per key, which links each bucket to the previous one,
-   decides which candidates start a run, and finds each run's successor and length.
+   decides which candidates start a run; a last window over the starts alone gives each run's
+   end and length.
 
 No join is needed, and no step sees more than one bucket of raw elements per key.
 """
@@ -56,7 +57,6 @@ def value_runs(events: DataFrame, key: str, ts: str, value: str,
     earlier = per_key.rowsBetween(Window.unboundedPreceding, -1)
     through = per_key.rowsBetween(Window.unboundedPreceding, 0)
     whole = per_key.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    later = per_key.rowsBetween(1, Window.unboundedFollowing)
     first_count = F.when(F.col("_first"), F.col("_bucket_count"))
     linked = candidates.select(
         key, ts, value, "_first",
@@ -70,11 +70,7 @@ def value_runs(events: DataFrame, key: str, ts: str, value: str,
     starts_at = F.when(F.col("_first"), ~F.col("_has_prev_bucket")
                        | ~F.col("_prev_bucket_last").eqNullSafe(F.col(value))).otherwise(True)
     flagged = linked.withColumn("_start", starts_at)
-    # Successor run: the next candidate that starts a run, in the same per-key order.
-    with_next = flagged.select(
-        key, value, ts, "_start", "_pos", "_key_total",
-        F.first(F.when(F.col("_start"), F.col(ts)), ignorenulls=True).over(later).alias("valid_to"),
-        F.first(F.when(F.col("_start"), F.col("_pos")), ignorenulls=True).over(later).alias("_next_pos"))
-    return with_next.where(F.col("_start")).select(
-        key, value, F.col(ts).alias("valid_from"), "valid_to",
-        (F.coalesce(F.col("_next_pos"), F.col("_key_total")) - F.col("_pos")).alias("n"))
+    starts = flagged.where("_start")
+    return starts.select(
+        key, value, F.col(ts).alias("valid_from"), F.lead(ts).over(per_key).alias("valid_to"),
+        (F.coalesce(F.lead("_pos").over(per_key), F.col("_key_total")) - F.col("_pos")).alias("n"))

@@ -41,7 +41,6 @@ def gap_sessions(events: DataFrame, key: str, ts: str, gap_ms: int, bucket_ms: i
     earlier = per_key.rowsBetween(Window.unboundedPreceding, -1)
     through = per_key.rowsBetween(Window.unboundedPreceding, 0)
     whole = per_key.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    later = per_key.rowsBetween(1, Window.unboundedFollowing)
     first_count = F.when(F.col("_first"), F.col("_bucket_count"))
     first_last = F.when(F.col("_first"), F.col("_bucket_last"))
     linked = candidates.select(
@@ -54,11 +53,7 @@ def gap_sessions(events: DataFrame, key: str, ts: str, gap_ms: int, bucket_ms: i
         F.max(first_last).over(whole).alias("_key_last"))
     flagged = linked.withColumn(
         "_start", F.col("_before_ts").isNull() | (F.col(ts) - F.col("_before_ts") > gap_ms))
-    with_next = flagged.select(
-        key, ts, "_start", "_pos", "_key_total", "_key_last",
-        F.first(F.when(F.col("_start"), F.col("_before_ts")), ignorenulls=True).over(later).alias("_end"),
-        F.first(F.when(F.col("_start"), F.col("_pos")), ignorenulls=True).over(later).alias("_next_pos"))
-    return with_next.where(F.col("_start")).select(
+    return flagged.where("_start").select(
         key, F.col(ts).alias("session_start"),
-        F.coalesce(F.col("_end"), F.col("_key_last")).alias("session_end"),
-        (F.coalesce(F.col("_next_pos"), F.col("_key_total")) - F.col("_pos")).alias("n"))
+        F.coalesce(F.lead("_before_ts").over(per_key), F.col("_key_last")).alias("session_end"),
+        (F.coalesce(F.lead("_pos").over(per_key), F.col("_key_total")) - F.col("_pos")).alias("n"))

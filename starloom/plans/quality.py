@@ -100,10 +100,10 @@ def late_arrivals_by_day(log: DataFrame) -> DataFrame:
     """Per day file: rows, rows dated (UTC) before the file's day, and the most days late.
 
     The file's day is read from its name (``log-data/YYYY-MM-DD-events.json``). Rows without a
-    timestamp or with one in seconds are not judged.
+    timestamp or with one in seconds are not judged, nor are files without a date in their name.
     """
     from starloom.functions.time import utc_date
-    file_day = F.to_date(F.regexp_extract("file_path", r"(\d{4}-\d{2}-\d{2})", 1))
+    file_day = F.try_to_date(F.regexp_extract("file_path", r"(\d{4}-\d{2}-\d{2})", 1))
     judged = F.col("ts").isNotNull() & (F.col("ts") >= MIN_EPOCH_MS)
     days_late = F.when(judged, F.datediff(file_day, utc_date("ts")))
     return (log.groupBy("file_path", file_day.alias("file_day"))

@@ -64,25 +64,17 @@ def join_left_chain(spark: SparkSession, tables: str) -> DataFrame:
 
 
 MATCHED_SUMMARY_CTE = """
-WITH customers AS (
-    SELECT customer_id, cust_name, city, grade, salesman_id FROM {customer_lo}
-    UNION
-    SELECT customer_id, cust_name, city, grade, salesman_id FROM {customer_ny}
+WITH sold AS (
+    SELECT customer_id, salesman_id, sum(purch_amt) AS amount FROM {orders} GROUP BY customer_id, salesman_id
 ),
-orders AS (SELECT * FROM {orders}),
-salesmen AS (
-    SELECT * FROM {salesman_lo}
-    UNION
-    SELECT * FROM {salesman_ny}
+buyers AS (
+    SELECT customer_id, count(*) AS customer_rows
+    FROM (TABLE {customer_lo} UNION TABLE {customer_ny}) GROUP BY customer_id
 ),
-combined AS (
-    SELECT s.name AS sales_name, s.city AS sales_city, round(sum(o.purch_amt), 2) AS total_purchase
-    FROM (SELECT * FROM customers) AS c
-    JOIN (SELECT * FROM orders) AS o ON c.customer_id = o.customer_id
-    JOIN (SELECT * FROM salesmen) AS s ON s.salesman_id = o.salesman_id
-    GROUP BY sales_name, sales_city
-)
-SELECT * FROM combined
+sellers AS (TABLE {salesman_lo} UNION TABLE {salesman_ny})
+SELECT name AS sales_name, city AS sales_city, round(sum(amount * customer_rows), 2) AS total_purchase
+FROM sold JOIN buyers USING (customer_id) JOIN sellers USING (salesman_id)
+GROUP BY name, city
 """
 
 

@@ -8,7 +8,8 @@
 * :func:`load_csv_table` -- a managed Parquet table loaded from the file with inferred types,
   replacing or appending to what the table held.
 
-Leading and trailing blanks in values are kept as written.
+Fields follow the usual rules of CSV: a quoted field may hold commas, and a doubled quote in it
+stands for one. Leading and trailing blanks in values are kept as written.
 """
 
 from __future__ import annotations
@@ -16,11 +17,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-_KEEP_BLANKS = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+CSV_OPTIONS = {"header": "true", "escape": '"',
+               "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 
 def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
-    return (spark.read.options(header="true", inferSchema="true", **_KEEP_BLANKS).csv(path))
+    return (spark.read.options(inferSchema="true", **CSV_OPTIONS).csv(path))
 
 
 def csv_view(spark: SparkSession, path: str, view: str) -> DataFrame:
@@ -34,13 +36,16 @@ def register_csv_table(spark: SparkSession, table: str, path: str, schema: T.Str
     """Register ``table`` over the CSV file(s) at ``path`` without copying them.
 
     An existing definition of ``table`` is dropped first; for a table over external files that
-    removes only the definition, never the files.
+    removes only the definition, never the files. With ``fail_on_bad_value``, a value that does
+    not parse makes the registration fail, whatever column it is in.
     """
     spark.sql(f"DROP TABLE IF EXISTS {table}")
-    options = {"header": "true", **_KEEP_BLANKS}
+    options = CSV_OPTIONS | ({"mode": "FAILFAST"} if fail_on_bad_value else {})
+    registered = spark.catalog.createTable(table, path=path, source="csv", schema=schema, **options)
     if fail_on_bad_value:
-        options["mode"] = "FAILFAST"
-    return spark.catalog.createTable(table, path=path, source="csv", schema=schema, **options)
+        # Queries parse only the columns they use, so every column is parsed once here.
+        registered.write.format("noop").mode("overwrite").save()
+    return registered
 
 
 def load_csv_table(spark: SparkSession, path: str, table: str, mode: str = "overwrite") -> DataFrame:

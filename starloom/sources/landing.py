@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from starloom.sources.csv_extracts import CSV_OPTIONS
+
 
 def land_files(spark: SparkSession, landing: str, pattern: str, dest: str,
                schema: T.StructType | None = None, fmt: str = "csv") -> DataFrame:
@@ -19,8 +21,7 @@ def land_files(spark: SparkSession, landing: str, pattern: str, dest: str,
     (the file name without folders), replace ``dest`` with the rows and return them as stored."""
     reader = spark.read.format(fmt).option("pathGlobFilter", pattern).option("recursiveFileLookup", "true")
     if fmt == "csv":
-        reader = reader.options(header="true", ignoreLeadingWhiteSpace="false",
-                                ignoreTrailingWhiteSpace="false")
+        reader = reader.options(**CSV_OPTIONS)
     reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", "true")
     rows = reader.load(landing).withColumn("source_file", F.col("_metadata.file_name"))
     rows.write.mode("overwrite").parquet(dest)

@@ -25,8 +25,8 @@ def _ring(docs: DataFrame, shards: int, seed: int) -> DataFrame:
     spark = docs.sparkSession
     cells = 1 << CELL_BITS
     nodes = (spark.range(shards * VIRTUAL_NODES)
-             .select((F.col("id") % shards).cast("int").alias("node_shard"),
-                     F.pmod(F.xxhash64(F.lit(seed), "id"), F.lit(cells)).alias("cell"))
+             .select((F.col("id") % shards).cast("int").alias("node_shard"), F.floor(F.col("id") / shards).alias("copy"))
+             .withColumn("cell", F.pmod(F.xxhash64(F.lit(seed), "node_shard", "copy"), F.lit(cells)))
              .groupBy("cell").agg(F.min("node_shard").alias("node_shard")))
     whole = Window.partitionBy(F.lit(0))
     backwards = whole.orderBy(F.desc("cell")).rowsBetween(Window.unboundedPreceding, Window.currentRow)

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.llm.contamination import find_benchmark_items
@@ -21,17 +21,20 @@ from starloom.llm.token_counts import count_tokens_after_masking
 from starloom.sources.tables import read_table
 
 SHARDS = 40
-#: ``src0`` is the crawl, the other sources are curated collections.
-DOMAIN = F.when(F.col("source") == "src0", "web").otherwise("curated")
-MIXTURE_LEVELS = {"domain": DOMAIN, "lang": F.col("lang"), "source": F.col("source")}
 MIXTURE_WEIGHTS = {"domain": {"web": 0.3, "curated": 0.7}}
 #: Mail addresses and numbers of five or more digits.
 PERSONAL_DATA = r"[\w.+-]+@[\w-]+(?:\.[\w-]+)+|\d(?:[ -]?\d){4,}"
 
 
+def mixture_levels() -> dict[str, Column]:
+    """Domain, language and source. ``src0`` is the crawl, the other sources are curated."""
+    domain = F.when(F.col("source") == "src0", "web").otherwise("curated")
+    return {"domain": domain, "lang": F.col("lang"), "source": F.col("source")}
+
+
 def mixture(spark: SparkSession, tables: str) -> DataFrame:
     """Documents mixed to 30% crawl and 70% curated tokens; every document occurs at least once."""
-    return mix_sources(read_table(spark, tables, "documents"), MIXTURE_LEVELS, MIXTURE_WEIGHTS)
+    return mix_sources(read_table(spark, tables, "documents"), mixture_levels(), MIXTURE_WEIGHTS)
 
 
 def language_model_scores(spark: SparkSession, tables: str) -> DataFrame:

@@ -15,7 +15,7 @@ from starloom.llm.contamination import find_benchmark_items
 from starloom.llm.mixture import mix_sources
 from starloom.llm.near_duplicates import near_duplicates
 from starloom.llm.quality import THRESHOLD_SCORE, learn_quality, score_quality
-from starloom.llm.queries import MIXTURE_LEVELS, MIXTURE_WEIGHTS, SHARDS
+from starloom.llm.queries import MIXTURE_WEIGHTS, SHARDS, mixture_levels
 from starloom.llm.sharding import assign_shards
 from starloom.session import scratch_path
 from starloom.sources.tables import read_table
@@ -41,7 +41,7 @@ def drop_benchmark_documents(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Crawl and curated sources at their target weights; scarce ones are repeated."""
-    return mix_sources(docs, MIXTURE_LEVELS, MIXTURE_WEIGHTS).select(*docs.columns)
+    return mix_sources(docs, mixture_levels(), MIXTURE_WEIGHTS).select(*docs.columns)
 
 
 def deal_to_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

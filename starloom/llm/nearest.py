@@ -95,12 +95,15 @@ def _search(data: pd.DataFrame, queries: pd.DataFrame, count: int) -> pd.DataFra
     empty = pd.DataFrame({"query_id": [], "vec_id": [], "score": []}, dtype="int64")
     if not len(data) or not len(queries):
         return empty
-    vectors, asked = (np.stack(x["vector"].to_numpy()).astype(np.float64) for x in (data, queries))
+    width = max(data["vector"].map(len).max(), queries["vector"].map(len).max())
+    vectors, asked = (np.stack([np.pad(v, (0, width - len(v))) for v in x["vector"]]).astype(np.float64)
+                      for x in (data, queries))
     tree = MTree(vectors, data["vec_id"].to_numpy())
+    # One id more than asked for, since the query may find itself, and room for repeated ids.
+    wanted = (count + 1) * int(data["vec_id"].value_counts().max())
     found = []
     for query, own_id in zip(asked, queries["query_id"].to_numpy()):
-        # One more than asked for, since the query may find itself.
-        best = tree.nearest(query, count + 1)
+        best = tree.nearest(query, wanted)
         found += [(own_id, -i, int(s)) for s, i in best if -i != own_id]
     return pd.DataFrame(found, columns=empty.columns, dtype="int64") if found else empty
 
@@ -119,9 +122,10 @@ def top_inner_products(vectors: DataFrame, queries: DataFrame, count: int = 5,
                        tree_vectors: int = TREE_VECTORS, query_block: int = QUERY_BLOCK) -> DataFrame:
     """The ``count`` highest inner products of each query with all vectors of another id.
 
-    Both tables have ``vec_id, vector`` with integer components of one length, as from
-    :func:`integer_vectors`. Returns ``query_id, rank, vec_id, score``; ties go to the smaller id.
-    Repeated rows count once.
+    Both tables have ``vec_id, vector`` with integer components, as from :func:`integer_vectors`;
+    a shorter vector counts as filled up with zeros. Returns ``query_id, rank, vec_id, score``;
+    ties go to the smaller id. Repeated rows count once, and an id with several vectors has the
+    score of its best one.
     """
     vectors = cut_lineage(vectors.dropDuplicates(["vec_id", "vector"]))
     queries = queries.dropDuplicates(["vec_id", "vector"])

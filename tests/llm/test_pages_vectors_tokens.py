@@ -39,6 +39,13 @@ def test_nearest_vectors_match_brute_force(spark):
     assert top_inner_products(vectors.limit(0), vectors).count() == 0
 
 
+def test_nearest_vectors_with_repeated_ids_and_lengths(spark):
+    rows = [(0, [1.0, 0.0])] * 2 + [(1, [x / 10, 0.0]) for x in range(1, 9)] + [(2, [0.05]), (3, [0.01, 9.0]), (0, [0.5, 0.5])]
+    vectors = integer_vectors(spark.createDataFrame(rows, "vec_id int, embedding array<double>"))
+    found = top_inner_products(vectors, vectors.where("vec_id = 0"), 3).collect()
+    assert [(r.rank, r.vec_id) for r in sorted(found)] == [(1, 3), (2, 1), (3, 2)]
+
+
 def test_edited_counts_equal_new_counts():
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), "rb") as ranks:
         counts = piece_counts(ranks.read())

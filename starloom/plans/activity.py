@@ -20,6 +20,7 @@ from starloom.operators.dedup import distinct_row_counts
 from starloom.operators.matching import catalog_keys
 from starloom.operators.ranking import top_k_with_ties
 from starloom.operators.runs import value_runs
+from starloom.operators.sessions import HOUR_MS, gap_sessions
 from starloom.plans.listening import known_user_plays, plays
 
 CANCEL_PAGE = "Cancellation Confirmation"
@@ -206,7 +207,48 @@ def listening_sessions_by_gap(log: DataFrame, gap_ms: int = SESSION_GAP_MS) -> D
     """Each user's plays cut into sessions at more than ``gap_ms`` (default 30 minutes) without
     a play; identical rows count once. One row per session: user_id, session_start and
     session_end (first and last play time) and plays."""
-    from starloom.operators.sessions import gap_sessions
     elements = distinct_row_counts(known_user_plays(log), ["userId", "ts"])
     return (gap_sessions(elements, "userId", "ts", gap_ms, weight="n")
             .select(F.col("userId").alias("user_id"), "session_start", "session_end", F.col("n").alias("plays")))
+
+
+def session_id_agreement(log: DataFrame, gap_ms: int = SESSION_GAP_MS) -> DataFrame:
+    """Per app session id: the gap sessions its plays fall in, and the app ids these hold.
+
+    Both are 1 where the app's session and one gap session are the same. Plays find their gap
+    session by user and hour, since a session has few hours without a play. Only ids that span
+    several gap sessions are joined with the other ids of those sessions; all others take the
+    session's count.
+    """
+    heard = known_user_plays(log).select(F.col("sessionId").alias("session_id"), "userId", "ts").distinct()
+    hours = F.sequence(F.floor(F.col("session_start") / HOUR_MS), F.floor(F.col("session_end") / HOUR_MS))
+    gaps = (gap_sessions(heard, "userId", "ts", gap_ms)
+            .select("userId", "session_start", "session_end", F.explode(hours).alias("hour")))
+    held = (heard.withColumn("hour", F.floor(F.col("ts") / HOUR_MS)).join(gaps, ["userId", "hour"])
+            .where(F.col("ts").between(F.col("session_start"), F.col("session_end")))
+            .select("session_id", "userId", "session_start").distinct())
+    in_gap = held.groupBy("userId", "session_start").agg(F.count("*").alias("ids"))
+    spans = (held.join(in_gap, ["userId", "session_start"]).groupBy("session_id")
+             .agg(F.count("*").alias("gap_sessions"), F.max("ids").alias("ids")))
+    several = held.join(spans.where("gap_sessions > 1").select("session_id"), "session_id")
+    together = (several.join(held.withColumnRenamed("session_id", "other"), ["userId", "session_start"])
+                .groupBy("session_id").agg(F.countDistinct("other").alias("app_sessions")))
+    return (spans.join(together, "session_id", "left")
+            .select("session_id", "gap_sessions", F.coalesce("app_sessions", "ids").alias("app_sessions")))
+
+
+def related_artists(fact: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` artists most often played in the same sessions as each artist.
+
+    Each session gives every pair of its distinct artists once, so the work grows with the
+    square of the artists in a session, not with its plays.
+    """
+    heard = fact.where(F.col("artist_id").isNotNull()).select("session_id", "artist_id").distinct()
+    pairs = (heard.join(heard.withColumnRenamed("artist_id", "related_id"), "session_id")
+             .where(F.col("artist_id") < F.col("related_id"))
+             .groupBy("artist_id", "related_id").agg(F.count("*").alias("sessions")))
+    both = F.explode(F.array(F.struct("artist_id", "related_id"),
+                             F.struct(F.col("related_id").alias("artist_id"), F.col("artist_id").alias("related_id"))))
+    order = Window.partitionBy("artist_id").orderBy(F.desc("sessions"), "related_id")
+    return (pairs.select(both.alias("pair"), "sessions").select("pair.*", "sessions")
+            .withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k))

@@ -2,8 +2,16 @@
 
 from __future__ import annotations
 
+import unicodedata
+
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
+
+from starloom.operators.components import connected_components
+from starloom.operators.matching import CATALOG_KEYS
+from starloom.plans.activity import unmatched_plays
 
 # Epoch values below this are seconds, not milliseconds (1e11 ms is 1973-03-03).
 MIN_EPOCH_MS = 100_000_000_000
@@ -110,3 +118,58 @@ def late_arrivals_by_day(log: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("rows"),
                  F.count(F.when(days_late > 0, 1)).alias("late_rows"),
                  F.max(F.when(days_late > 0, days_late)).alias("max_days_late")))
+
+
+@F.pandas_udf(StringType())
+def composed(text: pd.Series) -> pd.Series:
+    """``text`` in Unicode normalisation form C."""
+    return text.map(lambda t: unicodedata.normalize("NFC", t), na_action="ignore")
+
+
+def unicode_variant_matches(log: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Plays without an exact catalog match that match once composed and decomposed accents are
+    equal: texts as logged, the song's id and the plays. Only distinct texts are normalised."""
+    songs = (catalog.select("artist_name", "title", "duration", "song_id").dropna().distinct()
+             .select(composed("artist_name").alias("same_artist"), composed("title").alias("same_song"),
+                     F.col("duration").alias("length"), "song_id").distinct())
+    missed = (unmatched_plays(log, catalog).dropna()
+              .withColumns({"same_artist": composed("artist"), "same_song": composed("song")}))
+    return (missed.join(songs, ["same_artist", "same_song", "length"])
+            .select("artist", "song", "length", "song_id", "plays"))
+
+
+def song_master_ids(catalog: DataFrame) -> DataFrame:
+    """For each song id the least id of its group, and the group's size. Ids belong together when
+    records of them agree exactly in artist, title and duration, also over further ids."""
+    records = catalog.select("song_id", *CATALOG_KEYS).dropna().distinct()
+    first = records.groupBy(*CATALOG_KEYS).agg(F.min("song_id").alias("a"), F.count("*").alias("n")).where("n > 1")
+    links = records.join(first, list(CATALOG_KEYS)).select("a", F.col("song_id").alias("b"))
+    masters = (catalog.select("song_id").distinct()
+               .join(connected_components(links).withColumnRenamed("node", "song_id"), "song_id", "left")
+               .select("song_id", F.coalesce("component", "song_id").alias("master_id")))
+    sizes = masters.groupBy("master_id").agg(F.count("*").alias("ids"))
+    return masters.join(sizes, "master_id").select("song_id", "master_id", "ids")
+
+
+def star_join_audit(fact: DataFrame, dimensions: dict[str, tuple[DataFrame, str]]) -> DataFrame:
+    """What a join of ``fact`` to each dimension by id would lose or repeat.
+
+    ``dimensions`` maps a name to a table and its id column, which ``fact`` has too. The fact is read
+    once: its rows and those of all dimensions are counted per (dimension, id) in one aggregation.
+    """
+    def ids(name: str, column: str) -> F.Column:
+        return F.struct(F.lit(name).alias("table_name"), F.col(column).cast("string").alias("id"))
+
+    no, one = F.lit(0).cast("bigint"), F.lit(1).cast("bigint")
+    counted = (fact.select(F.explode(F.array(*(ids(name, c) for name, (_, c) in dimensions.items()))).alias("key"))
+               .select("key.*", one.alias("facts"), no.alias("matches")))
+    for name, (table, column) in dimensions.items():
+        held = table.where(F.col(column).isNotNull()).select(ids(name, column).alias("key"))
+        counted = counted.union(held.select("key.*", no, one))
+    # One empty entry each, so that every dimension is listed.
+    names = fact.sparkSession.range(1).select(F.explode(F.array(*map(F.lit, dimensions))), F.lit(None).cast("string"), no, no)
+    facts, matches = F.col("facts"), F.col("matches")
+    return (counted.union(names).groupBy("table_name", "id").agg(F.sum("facts").alias("facts"), F.sum("matches").alias("matches"))
+            .groupBy("table_name")
+            .agg(F.sum(facts).alias("fact_rows"), F.sum(F.when(matches == 0, facts).otherwise(0)).alias("unmatched"),
+                 F.sum(F.when(matches > 1, facts).otherwise(0)).alias("repeated"), F.sum(facts * matches).alias("joined_rows")))

@@ -191,19 +191,11 @@ def artist_conflicts(spark: SparkSession, tables: str) -> DataFrame:
     return quality.artist_conflicts(_catalog(spark, tables))
 
 
-def log_quarantine_rows(spark: SparkSession, tables: str) -> DataFrame:
-    """The quarantined log rows with their reason (without writing anything)."""
-    return quality.split_log(_log(spark, tables))[1]
-
-
 def churn_model_scores(spark: SparkSession, tables: str) -> DataFrame:
     from starloom.plans.churn import score_churn_risk
     return score_churn_risk(_log(spark, tables))
 
 
-
-
-
 def log_quarantine(spark: SparkSession, tables: str) -> DataFrame:
     """Validate the log: write the clean rows and the quarantined rows (with reason) to a new
     folder in the session's workspace, and return the stored quarantine."""
@@ -227,3 +219,27 @@ def late_arrivals_by_day(spark: SparkSession, tables: str) -> DataFrame:
 
 def listening_sessions_by_gap(spark: SparkSession, tables: str) -> DataFrame:
     return activity.listening_sessions_by_gap(_log(spark, tables))
+
+
+def session_id_agreement(spark: SparkSession, tables: str) -> DataFrame:
+    return activity.session_id_agreement(_log(spark, tables))
+
+
+def related_artists(spark: SparkSession, tables: str) -> DataFrame:
+    return activity.related_artists(_fact(spark, tables))
+
+
+def unicode_variant_matches(spark: SparkSession, tables: str) -> DataFrame:
+    return quality.unicode_variant_matches(_log(spark, tables), _catalog(spark, tables))
+
+
+def song_master_ids(spark: SparkSession, tables: str) -> DataFrame:
+    return quality.song_master_ids(_catalog(spark, tables))
+
+
+def star_join_audit(spark: SparkSession, tables: str) -> DataFrame:
+    """The songplays fact against its four dimensions."""
+    log, catalog = _log(spark, tables), _catalog(spark, tables)
+    return quality.star_join_audit(listening.fact_songplays(log, catalog), {
+        "songs": (listening.dim_songs(catalog), "song_id"), "artists": (listening.dim_artists(catalog), "artist_id"),
+        "users": (listening.dim_users(log), "user_id"), "time": (listening.dim_time(log), "ts")})

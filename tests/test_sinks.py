@@ -57,15 +57,17 @@ def test_merge_partitions_rewrites_only_touched_partitions(spark, scratch):
     assert sorted(r.ts for r in read_dataset(spark, path, schema).collect()) == [1, 2, 3]
 
 
-def test_upsert_keeps_latest_per_key_and_untouched_keys(spark, scratch):
+def test_upsert_keeps_latest_per_key_and_other_keys(spark, scratch):
     path = f"{scratch}/users"
     schema = schemas.schema_of(("user_id", schemas.STR), ("level", schemas.STR), ("last_ts", schemas.LONG))
-    upsert_latest(spark.createDataFrame([("a", "free", 5), ("b", "free", 5)], schema), path, schema,
-                  "user_id", ["last_ts", "level"], buckets=4)
-    upsert_latest(spark.createDataFrame([("a", "paid", 9), ("b", "paid", 1), ("c", "free", 2)], schema), path,
-                  schema, "user_id", ["last_ts", "level"], buckets=4)
-    got = sorted(map(tuple, read_upserted(spark, path, schema).collect()))
-    assert got == [("a", "paid", 9), ("b", "free", 5), ("c", "free", 2)]
+    how = (path, schema, "user_id", ["last_ts", "level"])
+    # The first rows are stored by another writer.
+    spark.createDataFrame([("a", "free", 5), ("b", "free", 5)], schema).write.parquet(path)
+    batch = spark.createDataFrame([("a", "paid", 9), ("a", "free", 9), ("b", "paid", 1), ("c", None, 2)], schema)
+    for _ in range(2):
+        upsert_latest(batch, *how)
+        got = sorted(map(tuple, read_upserted(spark, *how).collect()))
+        assert got == [("a", "paid", 9), ("b", "free", 5), ("c", None, 2)]
 
 
 @pytest.fixture()

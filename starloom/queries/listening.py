@@ -4,8 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starloom import schemas
 from starloom.functions.time import calendar_parts, millis_to_seconds
 from starloom.plans import activity, listening, quality
+from starloom.session import scratch_path
+from starloom.sinks.csv_files import read_csv_files, write_csv_files
 from starloom.sources.tables import read_table
 
 
@@ -43,6 +46,13 @@ def fact_songplays(spark: SparkSession, tables: str) -> DataFrame:
     return _fact(spark, tables)
 
 
+def job_songplays_csv(spark: SparkSession, tables: str) -> DataFrame:
+    """The fact delivered as standard CSV files in a new folder, as loaded back from them."""
+    path = scratch_path(spark, "songplays-csv")
+    write_csv_files(_fact(spark, tables).select(schemas.SONGPLAYS.fieldNames()), path)
+    return read_csv_files(spark, path, schemas.SONGPLAYS)
+
+
 def fact_songplays_aaa(spark: SparkSession, tables: str) -> DataFrame:
     """The fact matched only against catalog records of the A/A/A subfolder."""
     return listening.fact_songplays(_log(spark, tables),

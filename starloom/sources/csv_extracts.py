@@ -6,7 +6,9 @@
   schema: the header row is skipped and columns bind by position, whatever the header says;
   a value that does not parse under its declared type fails the read;
 * :func:`load_csv_table` -- a managed Parquet table loaded from the file with inferred types,
-  replacing or appending to what the table held.
+  replacing or appending to what the table held;
+* :func:`read_csv_with_rejects` -- rows under a declared schema together with the lines that do
+  not fit it.
 
 Fields follow the usual rules of CSV: a quoted field may hold commas, and a doubled quote in it
 stands for one. Leading and trailing blanks in values are kept as written.
@@ -14,7 +16,8 @@ stands for one. Leading and trailing blanks in values are kept as written.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 CSV_OPTIONS = {"header": "true", "escape": '"',
@@ -53,3 +56,23 @@ def load_csv_table(spark: SparkSession, path: str, table: str, mode: str = "over
     ``append``, ``ignore`` or ``error``) and return the table."""
     read_csv_inferred(spark, path).write.mode(mode).format("parquet").saveAsTable(table)
     return spark.table(table)
+
+
+def exact_reader(spark: SparkSession) -> DataFrameReader:
+    """A CSV reader that keeps line breaks inside quoted fields and tells NULL (an empty field) from
+    empty text (``""``). Such a file can't be split, so one task reads each file."""
+    # Empty fields are NULL under any null text; this one can't be mistaken for a value.
+    return spark.read.options(multiLine="true", lineSep="\n", nullValue="\0NULL\0", emptyValue="", **CSV_OPTIONS)
+
+
+def read_csv_with_rejects(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """All lines of the extract with the columns of ``schema``, ``rejected_line`` and ``file_name``.
+
+    A line with a value that does not parse, or with too few or too many fields, is rejected as a
+    whole: ``rejected_line`` holds its text, which is NULL for good lines. Store the result before
+    filtering it, since a query on the file parses only the columns it uses.
+    """
+    with_rejects = T.StructType([*schema.fields, T.StructField("rejected_line", T.StringType())])
+    return (exact_reader(spark).schema(with_rejects)
+            .options(mode="PERMISSIVE", columnNameOfCorruptRecord="rejected_line").csv(path)
+            .withColumn("file_name", F.col("_metadata.file_name")))

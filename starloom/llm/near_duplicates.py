@@ -43,19 +43,27 @@ def _may_be_linked() -> str:
     """SQL condition on rows ``x`` and ``y`` that holds for all linked pairs, but for errors beyond
     five standard deviations.
 
-    The share of equal samples among those of both documents deviates from their similarity as a
-    draw without replacement from the shingles of both. The differing bits ``z`` estimate the
-    number of differing samples within an eighth.
+    A sample is the least shingle in one of ``ranges`` ranges, so short texts have nearly all their
+    shingles as samples and long ones a sample in every range. Of the samples of two texts taken
+    together, a share as large as their similarity is equal, with the deviation of a draw without
+    replacement from the shingles of both. The differing bits ``z`` estimate the number of differing
+    samples within an eighth.
     """
     share = SIMILARITY_PERCENT / 100
     z = " + ".join(f"bit_count(x.sketch[{i}] ^ y.sketch[{i}])" for i in range(SKETCH_BITS // 64))
     half = SKETCH_BITS / 2
     differing = f"-{half} * ln(1 - least({z}, {half} - 8) / {half})"
-    samples, shingles = "(x.n_samples + y.n_samples)", "(x.n_shingles + y.n_shingles)"
-    deviation = f"sqrt({share * (1 - share ** 2)} / {samples} * (1 - {samples} / {shingles}))"
-    limit = f"{samples} * ({(1 - share) / (1 + share)} + 5 * {2 / (1 + share) ** 2} * {deviation})"
+    ranges = float(1 << SKETCH_SAMPLE_BITS)
+
+    def filled(shingles: str) -> str:
+        return f"({ranges} * (1 - exp(-{shingles} / {ranges})))"
+
+    together = f"((x.n_shingles + y.n_shingles) / {1 + share})"
+    equal = f"{share} * {filled(together)}"
+    apart = f"(1 - 2 * {equal} / ({filled('x.n_shingles')} + {filled('y.n_shingles')}))"
+    deviation = f"sqrt({1 - share} * {equal} * (1 - {filled(together)} / {together}))"
     return (f"least(x.n_shingles, y.n_shingles) * 100 >= {SIMILARITY_PERCENT} * greatest(x.n_shingles, y.n_shingles)"
-            f" AND 0.875 * ({differing}) <= {limit} + 2")
+            f" AND 0.875 * ({differing}) <= (x.n_samples + y.n_samples) * {apart} + 10 * {deviation} + 2")
 
 
 MAY_BE_LINKED = _may_be_linked()

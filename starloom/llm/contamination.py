@@ -1,11 +1,12 @@
 """Benchmark questions inside documents, also with other numbers, names and units.
 
-Texts become templates: numbers, units and names (capitalised words inside a sentence) are
-replaced by a placeholder of their type, other words are lower-cased and lose the punctuation
-around them. Windows of five template words are joined by hash between documents and benchmark
-items. Windows that agree at the same distance belong together; they count if the values in
-their placeholders correspond one to one, so "3 apples and 3 pears" matches "7 apples and 7
-pears" but not "7 apples and 8 pears".
+Texts become templates: numbers, units and names (capitalised words) are replaced by a placeholder
+of their type, other words are lower-cased and lose the punctuation around them. A capitalised word
+that starts a sentence may be a name or not, so each text has a template for both readings. Windows
+of five template words, joined by hash between documents and benchmark items, tell where an item may
+lie in a document. There the two are compared word by word, so a changed word costs one word. The
+values in the placeholders must correspond one to one: "3 apples and 3 pears" matches "7 apples and
+7 pears" but not "7 apples and 8 pears".
 """
 
 from __future__ import annotations
@@ -21,6 +22,7 @@ from pyspark.sql import functions as F
 
 from starloom.llm.membership import key_bitmap, may_contain
 from starloom.llm.words import SHINGLE_WORDS, window_hashes
+from starloom.session import cut_lineage
 
 UNITS = frozenset("mm cm m km g kg mg l ml s ms min h hour hours minute minutes second seconds day days "
                   "week weeks month months year years inch inches foot feet yard yards mile miles "
@@ -33,7 +35,6 @@ _NAME, _STARTS_SENTENCE = np.uint64(1), np.uint64(2)
 _FLAGS = ~np.uint64(7)
 _SLOT = np.uint64(4)
 _NAME_HASH = np.uint64(xxhash.xxh3_64_intdigest(b"<name>")) & _FLAGS
-WINDOWS = "window bigint, position int, slots array<string>"
 
 
 def _plain(word: str) -> str:
@@ -60,13 +61,14 @@ class TemplateWords(dict):
         return value
 
 
-def template(words: list[str], known: TemplateWords) -> tuple[np.ndarray, np.ndarray]:
-    """The template hashes of ``words``, and which of them are placeholders."""
+def templates(words: list[str], known: TemplateWords) -> tuple[np.ndarray, np.ndarray]:
+    """The template hashes of ``words``, with capitalised words at sentence starts as they are and
+    as names."""
     codes = np.fromiter(map(known.__getitem__, words), np.uint64, len(words))
     starts = np.ones(len(words), bool)
     starts[1:] = codes[:-1] & _STARTS_SENTENCE != 0
-    names = (codes & _NAME != 0) & ~starts
-    return np.where(names, _NAME_HASH, codes & _FLAGS), names | (codes & _SLOT != 0)
+    names = codes & _NAME != 0
+    return tuple(np.where(found, _NAME_HASH, codes & _FLAGS) for found in (names & ~starts, names))
 
 
 def _windows(source: DataFrame, key: str, bitmap=None) -> DataFrame:
@@ -75,51 +77,122 @@ def _windows(source: DataFrame, key: str, bitmap=None) -> DataFrame:
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = TemplateWords()
         for batch in batches:
-            rows, hashes, positions, slots = [], [], [], []
+            rows, hashes, positions = [], [], []
             for row, text in enumerate(batch["text"]):
-                words = text.as_py().split()
-                codes, filled = template(words, known)
-                windows = window_hashes(codes).view(np.int64)
-                kept = (np.arange(len(windows)) if bitmap is None
-                        else np.flatnonzero(may_contain(bitmap.value, windows)))
-                rows += [row] * len(kept)
-                hashes.append(windows[kept])
-                positions.append(kept)
-                slots += [[_plain(words[i]).lower() for i in range(p, min(p + SHINGLE_WORDS, len(words)))
-                           if filled[i]] for p in kept.tolist()]
+                plain, named = (window_hashes(t).view(np.int64) for t in templates(text.as_py().split(), known))
+                every = np.arange(len(plain))
+                for windows, kept in ((plain, every), (named, every[named != plain])):
+                    if bitmap is not None:
+                        kept = kept[may_contain(bitmap.value, windows[kept])]
+                    if len(kept):
+                        rows.append(np.full(len(kept), row)), hashes.append(windows[kept]), positions.append(kept)
             if rows:
                 yield pa.RecordBatch.from_arrays(
-                    [batch[key].take(pa.array(rows)), pa.array(np.concatenate(hashes)),
-                     pa.array(np.concatenate(positions).astype(np.int32)),
-                     pa.array(slots, pa.list_(pa.string()))], [key, "window", "position", "slots"])
+                    [batch[key].take(pa.array(np.concatenate(rows))), pa.array(np.concatenate(hashes)),
+                     pa.array(np.concatenate(positions).astype(np.int32))], [key, "window", "position"])
 
     kind = source.schema[key].dataType.simpleString()
     return (source.where(F.col("text").isNotNull() & F.col(key).isNotNull()).select(key, "text")
-            .mapInArrow(cut, f"{key} {kind}, {WINDOWS}"))
+            .mapInArrow(cut, f"{key} {kind}, window bigint, position int"))
+
+
+class _Words:
+    """The words of a text for comparison: their plain forms, template hashes and placeholders."""
+
+    def __init__(self, text: str, known: TemplateWords):
+        words = text.split()
+        self.plain = np.array([_plain(w).lower() for w in words], object)
+        as_is, self.template = templates(words, known)
+        codes = np.fromiter(map(known.__getitem__, words), np.uint64, len(words))
+        self.unsure = as_is != self.template
+        self.filled = (self.template == _NAME_HASH) | (codes & _SLOT != 0)
+
+
+def _compare(item: _Words, doc: _Words, shifts: list[int]) -> tuple[int, bool]:
+    """How many words of ``item`` are found in ``doc`` at ``shifts``, and whether values differ.
+
+    All words count at the best shift, and those in whole windows at the others.
+    """
+    size, best, in_windows, changed = len(item.plain), np.zeros(0, bool), np.zeros(len(item.plain), bool), False
+    width = min(SHINGLE_WORDS, size)
+    for shift in shifts:
+        low, high = max(0, -shift), min(size, len(doc.plain) - shift)
+        if high - low < width:
+            continue
+        own, other = slice(low, high), slice(low + shift, high + shift)
+        same = (item.plain[own] == doc.plain[other]).astype(bool)
+        slots = item.filled[own] & doc.filled[other] & (item.template[own] == doc.template[other])
+        unsure = slots & (item.unsure[own] | doc.unsure[other])
+        alike = same | slots
+        whole = np.flatnonzero(np.convolve(alike, np.ones(width, int), "valid") == width)
+        if not len(whole):
+            continue
+        near = np.zeros(high - low, bool)
+        near[(whole[:, None] + np.arange(width)).ravel()] = True
+        pairs = set(zip(item.plain[own][near & slots & ~unsure], doc.plain[other][near & slots & ~unsure]))
+        forth, back = dict(pairs), {b: a for a, b in pairs}
+        if not len(forth) == len(back) == len(pairs):
+            continue
+        # Values outside whole windows and possible names count where they fit the others.
+        for i in np.flatnonzero(slots & ~same | slots & ~near):
+            a, b = item.plain[low + i], doc.plain[low + shift + i]
+            if forth.setdefault(a, b) != b or back.setdefault(b, a) != a:
+                alike[i] = same[i]
+        found = np.zeros(size, bool)
+        found[own] = alike
+        in_windows[own] |= near & alike
+        changed |= bool((alike & ~same).any())
+        if found.sum() > best.sum():
+            best = found
+    return int((best | in_windows).sum()) if len(best) else 0, changed
+
+
+def _compared(pairs: DataFrame, docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """``doc_id, item_id, n_words, matched, changed_values`` for ``pairs(doc_id, item_id, shifts)``."""
+    pairs = cut_lineage(pairs)
+    needed = docs.sparkSession.sparkContext.broadcast(key_bitmap(pairs, F.xxhash64("doc_id")))
+
+    def wanted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(may_contain(needed.value, batch["key"].to_numpy()))).select(["doc_id", "text"])
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known, last, doc = TemplateWords(), None, None
+        for batch in batches:
+            sizes, matched, changed = [], [], []
+            for text, item_text, shifts in zip(*(batch[c].to_pylist() for c in ("text", "item_text", "shifts"))):
+                if text != last:
+                    last, doc = text, _Words(text, known)
+                item = _Words(item_text, known)
+                found = _compare(item, doc, shifts)
+                sizes.append(len(item.plain)), matched.append(found[0]), changed.append(found[1])
+            yield pa.RecordBatch.from_arrays(
+                [batch["doc_id"], batch["item_id"], pa.array(sizes, pa.int32()), pa.array(matched, pa.int32()),
+                 pa.array(changed, pa.bool_())], ["doc_id", "item_id", "n_words", "matched", "changed_values"])
+
+    doc_kind, item_kind = (t.schema[k].dataType.simpleString() for t, k in ((docs, "doc_id"), (benchmark, "item_id")))
+    texts = (docs.where("doc_id IS NOT NULL AND text IS NOT NULL").select("doc_id", "text", F.xxhash64("doc_id").alias("key"))
+             .mapInArrow(wanted, f"doc_id {doc_kind}, text string"))
+    items = benchmark.where("text IS NOT NULL").select("item_id", F.col("text").alias("item_text"))
+    return (pairs.join(items, "item_id").join(texts, "doc_id").select("doc_id", "item_id", "shifts", "item_text", "text")
+            .mapInArrow(compare, f"doc_id {doc_kind}, item_id {item_kind}, n_words int, matched int, changed_values boolean"))
 
 
 def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, coverage: float = 0.75) -> DataFrame:
     """Documents of ``docs(doc_id, text)`` that contain an item of ``benchmark(item_id, text)``.
 
-    Returns ``doc_id, item_id, n_windows, matched, coverage, changed_values``: one row for each
-    document and item of which at least ``coverage`` of the template windows are found with
-    corresponding values; ``changed_values`` tells that numbers, names or units differ. An item of
-    fewer than five words is found only in texts that consist of it. Rows without id or text take no
-    part, repeated ids count as one document or item, other columns are ignored.
+    Returns ``doc_id, item_id, n_words, matched, coverage, changed_values``: one row for each
+    document and item of which at least ``coverage`` of the words are found with corresponding
+    values; ``changed_values`` tells that numbers, names or units differ. An item of fewer than five
+    words is found only in texts that consist of it. Rows without id or text take no part, of rows
+    with a repeated id the best match counts, other columns are ignored.
     """
-    items = _windows(benchmark, "item_id").withColumnsRenamed(
-        {"position": "item_position", "slots": "item_slots"})
-    sizes = items.groupBy("item_id").agg(F.count_distinct("item_position").alias("n_windows"))
+    items = _windows(benchmark, "item_id").withColumnRenamed("position", "item_position")
     bitmap = docs.sparkSession.sparkContext.broadcast(key_bitmap(items, F.col("window")))
-    hits = _windows(docs, "doc_id", bitmap).join(items, "window")
-    aligned = (hits.groupBy("doc_id", "item_id", (F.col("position") - F.col("item_position")).alias("shift"))
-               .agg(F.collect_set("item_position").alias("positions"),
-                    F.array_distinct(F.flatten(F.collect_set(F.arrays_zip("item_slots", "slots")))).alias("values")))
-    one_to_one = ((F.size(F.array_distinct("values.item_slots")) == F.size("values"))
-                  & (F.size(F.array_distinct("values.slots")) == F.size("values")))
-    return (aligned.where(one_to_one).groupBy("doc_id", "item_id")
-            .agg(F.size(F.array_distinct(F.flatten(F.collect_set("positions")))).alias("matched"),
-                 F.max(F.exists("values", lambda v: v.item_slots != v.slots)).alias("changed_values"))
-            .join(sizes, "item_id").withColumn("coverage", F.col("matched") / F.col("n_windows"))
-            .where(F.col("coverage") >= coverage)
-            .select("doc_id", "item_id", "n_windows", "matched", "coverage", "changed_values"))
+    pairs = (_windows(docs, "doc_id", bitmap).join(items, "window").groupBy("doc_id", "item_id")
+             .agg(F.collect_set(F.col("position") - F.col("item_position")).alias("shifts")))
+    share = F.col("matched") / F.col("n_words")
+    return (_compared(pairs, docs, benchmark).withColumn("coverage", share).where(F.col("coverage") >= coverage)
+            .groupBy("doc_id", "item_id")
+            .agg(F.max(F.struct("coverage", "matched", "n_words", "changed_values")).alias("best"))
+            .select("doc_id", "item_id", "best.n_words", "best.matched", "best.coverage", "best.changed_values"))

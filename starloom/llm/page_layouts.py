@@ -31,6 +31,8 @@ class Layout:
         body = "".join([*parts, article, *tail])
         if d.random() < 0.3:
             body = self._wrap(body, "div", ["page", "wrapper", "container", "site", "root", ""])
+        if d.random() < 0.15:
+            body = f"<form>{body}</form>"
         self.html = f"<!DOCTYPE html><html><head>{_HEAD.format(self._words(4))}</head><body>{body}"
 
     def _words(self, count: int) -> str:

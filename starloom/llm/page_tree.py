@@ -9,16 +9,18 @@ from html.parser import HTMLParser
 import numpy as np
 
 #: Elements that never hold text for readers.
-SKIPPED = frozenset("head script style noscript template form button select textarea option svg math iframe "
+SKIPPED = frozenset("head script style noscript template button select textarea option svg math iframe "
                     "object canvas audio video map dialog datalist".split())
 INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark nobr q ruby rt rp s samp "
                    "small span strike strong sub sup time tt u var wbr acronym".split())
+#: Elements that can stand in the head; any other one begins the body.
+IN_HEAD = frozenset("html head title base link meta style script noscript template".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: What an opening tag closes, up to the element that bounds it.
 _CLOSES = {"li": (("li",), ("ul", "ol", "menu")), "dt": (("dt", "dd"), ("dl",)), "dd": (("dt", "dd"), ("dl",)),
            "tr": (("tr",), ("table",)), "td": (("td", "th"), ("tr", "table")), "th": (("td", "th"), ("tr", "table"))}
 TAGS = ("article main section div p h1 h2 h3 h4 ul ol li table td blockquote pre figure figcaption nav header footer "
-        "aside address dl body").split()
+        "aside address dl body form").split()
 #: Parts of class names, ids and roles, by what they tend to mark.
 TOKEN_KINDS = (
     "article post entry story content body text main prose hentry",
@@ -61,7 +63,16 @@ class PageTree(HTMLParser):
             tag, _ = self._open.pop()
             self._skipped -= tag in SKIPPED
 
+    def _end_head(self) -> None:
+        """The end tag of the head is optional."""
+        if self._open[-1][0] == "head":
+            self._close_to(len(self._open) - 1)
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag == "body":
+            self.handle_endtag("head")
+        elif tag not in IN_HEAD:
+            self._end_head()
         if tag in INLINE:
             self._in_link += tag == "a"
             return
@@ -96,6 +107,8 @@ class PageTree(HTMLParser):
                 return
 
     def handle_data(self, data: str) -> None:
+        if data.strip():
+            self._end_head()
         if not self._skipped:
             self._text.append(data)
             if self._in_link:

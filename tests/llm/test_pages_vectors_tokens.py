@@ -17,6 +17,17 @@ def test_main_text_of_unseen_layouts():
     assert sum(" ".join(p.main) == text for p, text in zip(pages, found)) >= 0.9 * len(pages)
 
 
+def test_main_text_inside_a_form_and_after_an_open_head():
+    pages = layouts(60, seed=78)
+    plain = [p.html.replace("<form>", "<div>").replace("</form>", "</div>") for p in pages]
+    in_form = [html.replace("<body>", '<body><form method="post" action="/">') + "</form>" for html in plain]
+    open_head = [html.replace("</head>", "") for html in plain]
+    no_body_tag = [html.replace("</head><body>", "") for html in plain]
+    model = train_page_model()
+    assert main_texts(open_head, model) == main_texts(no_body_tag, model) == main_texts(plain, model)
+    assert sum(" ".join(p.main) == text for p, text in zip(pages, main_texts(in_form, model))) >= 0.9 * len(pages)
+
+
 def test_main_text_of_odd_pages(spark):
     page = "<nav><a href='/'>Home</a></nav><article><h1>A &amp; B</h1><p>One,\n two<br>three.<p>Four words are here.</article><footer>&copy; us</footer>"
     pages = spark.createDataFrame([(1, page), (2, None), (3, ""), (4, "<<>&#x;</p>")], "page_id int, html string")

@@ -3,24 +3,32 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starloom.llm.clustering import cluster_vectors
 from starloom.llm.contamination import find_benchmark_items
 from starloom.llm.language_model import score_held_out
 from starloom.llm.main_text import extract_main_text
 from starloom.llm.mixture import mix_sources
 from starloom.llm.near_duplicates import near_duplicates
 from starloom.llm.nearest import integer_vectors, top_inner_products
+from starloom.llm.net_bounds import floor_components
 from starloom.llm.quality import THRESHOLD_SCORE, learn_quality, score_quality
 from starloom.llm.repeated_lines import remove_repeated_lines
 from starloom.llm.sharding import assign_shards
 from starloom.llm.token_counts import count_tokens_after_masking
+from starloom.llm.vector_codes import compress_vectors
+from starloom.session import cut_lineage
 from starloom.sources.tables import read_table
 
 SHARDS = 40
+#: Labels up to this number are sent to every task.
+BROADCAST_LABELS = 1_000_000
 MIXTURE_WEIGHTS = {"domain": {"web": 0.3, "curated": 0.7}}
 #: Mail addresses and numbers of five or more digits.
 PERSONAL_DATA = r"[\w.+-]+@[\w-]+(?:\.[\w-]+)+|\d(?:[ -]?\d){4,}"
@@ -97,3 +105,35 @@ def documents_without_repeated_lines(spark: SparkSession, tables: str) -> DataFr
     """Per document, how many lines recur in ten or more documents, and a hash of the text left."""
     return remove_repeated_lines(read_table(spark, tables, "documents")).select(
         "doc_id", "n_lines", "n_dropped", F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256"))
+
+
+def _sha256_of(numbers: np.ndarray) -> str:
+    return hashlib.sha256(",".join(map(str, numbers.ravel().tolist())).encode()).hexdigest()
+
+
+def vector_codes(spark: SparkSession, tables: str) -> DataFrame:
+    """Every vector as four codes of a byte, with its error, that of all vectors of its label, and a
+    hash of the codebooks."""
+    vectors = read_table(spark, tables, "embeddings").select(
+        "vec_id", "label", floor_components(F.col("embedding"), 1024).alias("vector"))
+    codes, codebooks = compress_vectors(vectors, parts=4, entries=256, rounds=4)
+    of_label = cut_lineage(codes.groupBy(F.col("label").alias("of")).agg(F.sum("error").alias("label_error")))
+    if of_label.count() <= BROADCAST_LABELS:
+        of_label = F.broadcast(of_label)
+    code = F.concat_ws("", F.transform("code", lambda i: F.lower(F.lpad(F.hex(i), 2, "0"))))
+    return (codes.join(of_label, F.col("label").eqNullSafe(F.col("of")))
+            .select("vec_id", code.alias("code"), "error", "label_error", F.lit(_sha256_of(codebooks)).alias("codebooks_sha256")))
+
+
+def vector_clusters(spark: SparkSession, tables: str) -> DataFrame:
+    """Every vector of 64 components with its cluster of eight, its distance, and the clusters' inertia."""
+    embeddings = read_table(spark, tables, "embeddings").where(F.size("embedding") == 64)
+    found, centroids = cluster_vectors(
+        embeddings.select("vec_id", floor_components(F.col("embedding"), 1024).alias("vector")), clusters=8, rounds=10)
+    of_cluster = found.groupBy("cluster").agg(F.sum("distance")).collect()  # a row for each centroid
+    total = sum(inertia for _, inertia in of_cluster)
+    facts = spark.createDataFrame(
+        [(number, inertia, total, _sha256_of(centroids[number])) for number, inertia in of_cluster],
+        "cluster int, cluster_inertia bigint, inertia bigint, centroid_sha256 string")
+    return found.join(F.broadcast(facts), "cluster").select(
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")

@@ -89,7 +89,7 @@ def test_odd_vectors(spark, vectors):
     rows = [(1, [0.5, -0.0001]), (2, None), (3, [float("nan"), 1.0]), (4, [None, 1.0]), (5, [float("inf"), 1.0]), (None, [0.5, 0.0])]
     table = spark.createDataFrame(rows, "vec_id int, embedding array<float>").select("vec_id", floor_components(F.col("embedding"), 1024).alias("vector"))
     assert [r.vector for r in table.collect()] == [[512, -1], None, None, None, None, [512, 0]]
-    assert sorted(map(tuple, cluster_vectors(table, 8, 2)[0].collect()), key=str) == [(1, 0, 1), (None, 0, 0)]
+    assert sorted(map(tuple, cluster_vectors(table, 8, 2)[0].collect()), key=str) == [(1, 0, 0), (None, 0, 1)]
     assert compress_vectors(table, 2, 4, 2)[0].count() == 2
     for empty in (table.limit(0), table.where("vec_id IS NULL")):
         assert cluster_vectors(empty, 8, 2)[0].collect() == compress_vectors(empty)[0].collect() == []

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from starloom.llm.clustering import cluster_vectors
 from starloom.llm.contamination import find_benchmark_items
 from starloom.llm.language_model import score_held_out
+from starloom.llm.languages import identify_languages, learn_languages
 from starloom.llm.main_text import extract_main_text
 from starloom.llm.mixture import mix_sources
 from starloom.llm.near_duplicates import near_duplicates
@@ -137,3 +138,14 @@ def vector_clusters(spark: SparkSession, tables: str) -> DataFrame:
         "cluster int, cluster_inertia bigint, inertia bigint, centroid_sha256 string")
     return found.join(F.broadcast(facts), "cluster").select(
         "vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
+
+
+def document_languages(spark: SparkSession, tables: str) -> DataFrame:
+    """The language of every document, learnt from three quarters of them; ``und`` for texts without
+    letters. Texts unlike any learnt language are not ``accepted``."""
+    docs = read_table(spark, tables, "documents").select("doc_id", "text", "lang")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(True))
+    model = learn_languages(docs.where(~held_out))
+    return identify_languages(docs.drop("lang"), model).select(
+        "doc_id", held_out.alias("held_out"), F.coalesce("language", F.lit("und")).alias("lang_pred"),
+        F.col("similarity").alias("score"), "accepted")

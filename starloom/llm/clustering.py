@@ -21,9 +21,10 @@ def cluster_vectors(vectors: DataFrame, clusters: int, rounds: int, seed: int =
     centroid to the rounded-down mean of its vectors; a centroid without vectors stays.
 
     Returns ``vec_id, cluster, distance`` (squared) and the centroids. Rows with a NULL vector take
-    no part, nor do those with another length than the first centroid. Repeated rows count each time, also as first centroids. Rows without an id are
-    clustered, but start no centroid; if no row has an id, the result is empty. Other columns are
-    ignored. Fewer vectors than ``clusters`` make fewer centroids.
+    no part, nor do those with another length than the first centroid. Repeated rows count each
+    time, also as first centroids. Rows without an id are clustered, but start no centroid; if no row
+    has an id, the result is empty. Other columns are ignored. Fewer vectors than ``clusters`` make
+    fewer centroids.
     """
     vectors = vectors.where("vector IS NOT NULL")
     order = F.sha2(F.concat(F.lit(f"{seed}:"), F.col("vec_id").cast("string")), 256)

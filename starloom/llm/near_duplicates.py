@@ -8,16 +8,20 @@ least 0.75. The work is split so that no step holds a group of copies in one tas
    samples folded into a parity bitmap, whose XOR with another counts the samples in which two
    documents differ.
 2. Equal shingle sets are merged first, so exact copies never form pairs.
-3. In each band bucket every set is compared with the bucket's smallest document. Where that
-   leaves several components in a bucket, the sets outside its most frequent component are
-   compared with all sets of other components. Pairs inside a component add nothing and are
-   skipped, so every pair of a bucket is either compared or known to be connected.
-4. Sketches drop pairs that are too far from the threshold; the rest are confirmed on full sets.
+3. In each band bucket every set is compared with the bucket's smallest document.
+4. Where that leaves several components in a bucket, the sets outside its most frequent component
+   look for sets of other components that their sketches may be linked with. One link joins two
+   components, so each set names only its few closest ones; it names more if those are refuted, until
+   none is left. So the pairs confirmed grow with the number of sets, not with its square, and still
+   every pair of a bucket is either compared or known to be connected. Large buckets are compared in
+   blocks.
+5. Sketches only drop pairs that are too far from the threshold; the rest are confirmed on full sets.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
@@ -35,38 +39,40 @@ SAMPLES = BANDS * ROWS
 SKETCH_SAMPLE_BITS = 10
 SKETCH_BITS = 2048
 SIMILARITY_PERCENT = 75
+#: Sets of a bucket that are compared with each other or with another block at a time.
+BLOCK_SETS = 2048
+#: Closest sets that a set names first; each further search names so many times more.
+CLOSEST, MORE = 4, 16
 SIGNATURE = ("doc_id bigint, n_shingles bigint, fingerprint binary, n_samples int, sketch array<bigint>, "
              "bands array<bigint>")
 
 
-def _may_be_linked() -> str:
-    """SQL condition on rows ``x`` and ``y`` that holds for all linked pairs, but for errors beyond
-    five standard deviations.
+NUMPY = SimpleNamespace(exp=np.exp, log=np.log, sqrt=np.sqrt, least=np.minimum, greatest=np.maximum, lit=float)
+
+
+def may_be_linked(differing_bits, x_shingles, y_shingles, samples, f=NUMPY):
+    """Whether two sets can be linked by their sketches: holds for all linked pairs, but for errors
+    beyond five standard deviations. ``samples`` is the number of both together; ``f`` has the
+    functions for the arguments' kind, numpy arrays or Spark columns.
 
     A sample is the least shingle in one of ``ranges`` ranges, so short texts have nearly all their
     shingles as samples and long ones a sample in every range. Of the samples of two texts taken
     together, a share as large as their similarity is equal, with the deviation of a draw without
-    replacement from the shingles of both. The differing bits ``z`` estimate the number of differing
+    replacement from the shingles of both. The differing bits estimate the number of differing
     samples within an eighth.
     """
-    share = SIMILARITY_PERCENT / 100
-    z = " + ".join(f"bit_count(x.sketch[{i}] ^ y.sketch[{i}])" for i in range(SKETCH_BITS // 64))
-    half = SKETCH_BITS / 2
-    differing = f"-{half} * ln(1 - least({z}, {half} - 8) / {half})"
-    ranges = float(1 << SKETCH_SAMPLE_BITS)
-
-    def filled(shingles: str) -> str:
-        return f"({ranges} * (1 - exp(-{shingles} / {ranges})))"
+    share, half, ranges = SIMILARITY_PERCENT / 100, SKETCH_BITS / 2, float(1 << SKETCH_SAMPLE_BITS)
+    differing = f.log(1 - f.least(differing_bits, f.lit(half - 8)) / half) * -half
 
-    together = f"((x.n_shingles + y.n_shingles) / {1 + share})"
-    equal = f"{share} * {filled(together)}"
-    apart = f"(1 - 2 * {equal} / ({filled('x.n_shingles')} + {filled('y.n_shingles')}))"
-    deviation = f"sqrt({1 - share} * {equal} * (1 - {filled(together)} / {together}))"
-    return (f"least(x.n_shingles, y.n_shingles) * 100 >= {SIMILARITY_PERCENT} * greatest(x.n_shingles, y.n_shingles)"
-            f" AND 0.875 * ({differing}) <= (x.n_samples + y.n_samples) * {apart} + 10 * {deviation} + 2")
+    def filled(shingles):
+        return (1 - f.exp(shingles / -ranges)) * ranges
 
-
-MAY_BE_LINKED = _may_be_linked()
+    together = (x_shingles + y_shingles) / (1 + share)
+    equal = filled(together) * share
+    apart = 1 - equal * 2 / (filled(x_shingles) + filled(y_shingles))
+    deviation = f.sqrt(equal * (1 - share) * (1 - filled(together) / together))
+    return ((f.least(x_shingles, y_shingles) * 100 >= f.greatest(x_shingles, y_shingles) * SIMILARITY_PERCENT)
+            & (differing * 0.875 <= samples * apart + deviation * 10 + 2))
 
 
 def _sample_constants() -> tuple[np.ndarray, np.ndarray]:
@@ -116,14 +122,16 @@ def _texts(docs: DataFrame) -> DataFrame:
 def _close(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
     """The pairs ``(a, b)`` whose sketches leave a link possible."""
     sketch = nodes.select("node", "n_shingles", "n_samples", "sketch")
+    bits = sum(F.bit_count(F.col("x.sketch")[i].bitwiseXOR(F.col("y.sketch")[i])) for i in range(SKETCH_BITS // 64))
+    possible = may_be_linked(bits, F.col("x.n_shingles"), F.col("y.n_shingles"),
+                             F.col("x.n_samples") + F.col("y.n_samples"), F)
     return (pairs.join(sketch.alias("x"), F.col("a") == F.col("x.node"))
-            .join(sketch.alias("y"), F.col("b") == F.col("y.node")).where(MAY_BE_LINKED).select("a", "b"))
+            .join(sketch.alias("y"), F.col("b") == F.col("y.node")).where(possible).select("a", "b"))
 
 
-def _confirmed(pairs: DataFrame, docs: DataFrame) -> DataFrame:
-    """The pairs ``(a, b)`` that are linked by their full shingle sets."""
-    close = cut_lineage(pairs)
-    needed = key_bitmap(close.select(F.explode(F.array("a", "b")).alias("id")), F.xxhash64("id"))
+def _sets_of(pairs: DataFrame, docs: DataFrame) -> DataFrame:
+    """``node, shingles`` of the documents in ``pairs(a, b)``, and of a few others."""
+    needed = key_bitmap(pairs.select(F.explode(F.array("a", "b")).alias("id")), F.xxhash64("id"))
     needed = docs.sparkSession.sparkContext.broadcast(needed)
 
     def shingle_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -136,9 +144,13 @@ def _confirmed(pairs: DataFrame, docs: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays(
                 [batch["doc_id"], pa.array(sets, pa.list_(pa.int64()))], ["node", "shingles"])
 
-    sets = (_texts(docs).where("doc_id IS NOT NULL").withColumn("key", F.xxhash64("doc_id"))
+    return (_texts(docs).where("doc_id IS NOT NULL").withColumn("key", F.xxhash64("doc_id"))
             .mapInArrow(shingle_sets, "node bigint, shingles array<bigint>"))
-    return (close.join(sets.alias("x"), F.col("a") == F.col("x.node"))
+
+
+def _linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """The pairs ``(a, b)`` that are linked by their full shingle sets."""
+    return (pairs.join(sets.alias("x"), F.col("a") == F.col("x.node"))
             .select("a", "b", F.col("shingles").alias("of_a"))
             .join(sets.alias("y"), F.col("b") == F.col("y.node"))
             .withColumn("shared", F.size(F.array_intersect("of_a", "shingles")))
@@ -147,6 +159,53 @@ def _confirmed(pairs: DataFrame, docs: DataFrame) -> DataFrame:
             .select("a", "b"))
 
 
+def closest_of_other_components(rows: dict[str, np.ndarray], count: int) -> Iterator[tuple[int, int, int]]:
+    """For each row outside the usual component: the up to ``count`` closest rows of other components
+    that it may be linked with, each with the number of further ones."""
+    sketches, shingles, samples = rows["sketch"], rows["n_shingles"], rows["n_samples"]
+    for i in np.flatnonzero(rows["component"] != rows["usual"]):
+        others = np.flatnonzero(rows["component"] != rows["component"][i])
+        bits = np.bitwise_count(sketches[others] ^ sketches[i]).sum(axis=1, dtype=np.int64)
+        possible = may_be_linked(bits, shingles[i], shingles[others], samples[i] + samples[others])
+        others, bits = others[possible], bits[possible]
+        nearest = others[np.lexsort((rows["node"][others], bits))[:count]]
+        for j in nearest:
+            yield rows["node"][i], rows["node"][j], len(others) - len(nearest)
+
+
+def _candidates(apart: DataFrame, count: int) -> DataFrame:
+    """Pairs ``(a, b, further)`` from :func:`closest_of_other_components` in each bucket of ``apart``."""
+    numbers = ("node", "component", "usual", "n_shingles", "n_samples")
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def found_in(block: pa.Table) -> pa.RecordBatch:
+            rows = {c: block[c].to_numpy() for c in numbers}
+            rows["sketch"] = block["sketch"].combine_chunks().flatten().to_numpy().view(np.uint64).reshape(len(block), -1)
+            found = np.array(list(closest_of_other_components(rows, count)), np.int64).reshape(-1, 3)
+            return pa.RecordBatch.from_arrays(
+                [pa.array(x) for x in (found[:, :2].min(axis=1), found[:, :2].max(axis=1), found[:, 2])], ["a", "b", "further"])
+
+        held = None
+        for batch in batches:
+            rows = pa.Table.from_batches([batch])
+            rows = rows if held is None else pa.concat_tables([held, rows])
+            key = rows["key"].to_numpy()
+            starts = np.flatnonzero(np.diff(key, prepend=key[:1] - 1)) if len(key) else [0]
+            for start, end in zip(starts, starts[1:]):
+                yield found_in(rows.slice(start, end - start))
+            held = rows.slice(starts[-1])  # the next batch may go on with it
+        if held is not None and len(held):
+            yield found_in(held)
+
+    # Each pair of blocks meets once, in the task of its key.
+    own, all_ = F.pmod(F.xxhash64("node"), "blocks"), F.sequence(F.lit(0), F.col("blocks") - 1)
+    meeting = F.transform(all_, lambda other: F.xxhash64("bucket", F.least(own, other), F.greatest(own, other)))
+    dealt = apart.select(F.explode(meeting).alias("key"), *numbers, "sketch")
+    return (dealt.repartition("key").sortWithinPartitions("key")
+            .mapInArrow(compare, "a bigint, b bigint, further bigint")
+            .groupBy("a", "b").agg(F.max("further").alias("further")))
+
+
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """For each row of ``docs(doc_id, text)``: ``doc_id, n_shingles, component_id, kept``.
 
@@ -160,31 +219,36 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         signatures.where("fingerprint IS NOT NULL AND doc_id IS NOT NULL").groupBy("fingerprint")
         .agg(F.min("doc_id").alias("node"),
              *(F.first(c).alias(c) for c in ("n_shingles", "n_samples", "sketch", "bands"))))
-    members = nodes.select("node", F.posexplode("bands").alias("band", "bucket"))
+    members = nodes.select("node", F.explode("bands").alias("bucket"))
     firsts = (members.groupBy("bucket").agg(F.min("node").alias("first"), F.count("*").alias("n"))
               .where("n > 1"))
     shared = cut_lineage(members.join(firsts, "bucket"))
     to_first = shared.where("node <> first").select(F.col("first").alias("a"), F.col("node").alias("b")).distinct()
-    links = cut_lineage(_confirmed(_close(to_first, nodes), docs))
-
+    pairs = cut_lineage(_close(to_first, nodes))
+    links = cut_lineage(_linked(pairs, _sets_of(pairs, docs)))
     labels = connected_components(links)
-    placed = cut_lineage(
-        shared.where("n > 2").join(labels, "node", "left")
-        .select("bucket", "band", "node", F.coalesce("component", "node").alias("component")))
-    usual = (placed.groupBy("bucket", "component").count().groupBy("bucket")
-             .agg(F.max_by("component", F.struct("count", "component")).alias("usual"),
-                  F.count("*").alias("components")).where("components > 1"))
-    apart = placed.join(usual, "bucket").join(nodes.drop("fingerprint"), "node")
-    # Each pair is met once: from outside, and in the first bucket that both share.
-    once = ("(y.component = y.usual OR x.node < y.node)"
-            " AND NOT exists(sequence(0, x.band), i -> i < x.band AND x.bands[i] = y.bands[i])")
-    rest = (apart.where("component <> usual").alias("x")
-            .join(apart.alias("y"), F.expr(
-                f"x.bucket = y.bucket AND x.component <> y.component AND {MAY_BE_LINKED} AND {once}"))
-            .select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")))
-    more = cut_lineage(_confirmed(rest, docs))
-    if more.limit(1).count():
-        labels = connected_components(links.union(more))
+
+    tested, count = pairs, CLOSEST
+    while True:
+        placed = cut_lineage(
+            shared.where("n > 2").join(labels, "node", "left")
+            .select("bucket", "node", F.coalesce("component", "node").alias("component")))
+        usual = (placed.groupBy("bucket", "component").count().groupBy("bucket")
+                 .agg(F.max_by("component", F.struct("count", "component")).alias("usual"),
+                      F.ceil(F.sum("count") / BLOCK_SETS).alias("blocks"), F.count("*").alias("components"))
+                 .where("components > 1"))
+        apart = placed.join(usual, "bucket").join(nodes.select("node", "n_shingles", "n_samples", "sketch"), "node")
+        found = cut_lineage(_candidates(apart, count))
+        fresh = cut_lineage(found.join(tested, ["a", "b"], "left_anti").select("a", "b"))
+        if fresh.limit(1).count():
+            more = cut_lineage(_linked(fresh, _sets_of(fresh, docs)))
+            if more.limit(1).count():
+                links = links.union(more)
+                labels = connected_components(links)
+            tested = tested.union(fresh)
+        elif not found.where("further > 0").limit(1).count():
+            break
+        count *= MORE
 
     # A document belongs to the component of the smallest document with its shingle set. Copies
     # of an id with other texts are tied together by the id itself.

@@ -9,13 +9,11 @@ least 0.75. The work is split so that no step holds a group of copies in one tas
    documents differ.
 2. Equal shingle sets are merged first, so exact copies never form pairs.
 3. In each band bucket every set is compared with the bucket's smallest document.
-4. Where that leaves several components in a bucket, the sets outside its most frequent component
-   look for sets of other components that their sketches may be linked with. One link joins two
-   components, so each set names only its few closest ones; it names more if those are refuted, until
-   none is left. So the pairs confirmed grow with the number of sets, not with its square, and still
-   every pair of a bucket is either compared or known to be connected. Large buckets are compared in
-   blocks.
-5. Sketches only drop pairs that are too far from the threshold; the rest are confirmed on full sets.
+4. Where that leaves several components in a bucket, the sets outside its most frequent component are
+   compared with the sets of other components, in blocks. Sketches drop those that are too far from the
+   threshold of every other; the rest are compared on full sets inside the task, which returns only
+   links that join components. So every pair of a bucket is either compared or known to be connected,
+   but the rows that leave a task grow with the number of sets, not with its square.
 """
 
 from __future__ import annotations
@@ -39,10 +37,8 @@ SAMPLES = BANDS * ROWS
 SKETCH_SAMPLE_BITS = 10
 SKETCH_BITS = 2048
 SIMILARITY_PERCENT = 75
-#: Sets of a bucket that are compared with each other or with another block at a time.
-BLOCK_SETS = 2048
-#: Closest sets that a set names first; each further search names so many times more.
-CLOSEST, MORE = 4, 16
+#: Sets of a bucket, and shingles in them, that are compared with each other or with another block at a time.
+BLOCK_SETS, BLOCK_SHINGLES = 2048, 1 << 21
 SIGNATURE = ("doc_id bigint, n_shingles bigint, fingerprint binary, n_samples int, sketch array<bigint>, "
              "bands array<bigint>")
 
@@ -129,10 +125,9 @@ def _close(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
             .join(sketch.alias("y"), F.col("b") == F.col("y.node")).where(possible).select("a", "b"))
 
 
-def _sets_of(pairs: DataFrame, docs: DataFrame) -> DataFrame:
-    """``node, shingles`` of the documents in ``pairs(a, b)``, and of a few others."""
-    needed = key_bitmap(pairs.select(F.explode(F.array("a", "b")).alias("id")), F.xxhash64("id"))
-    needed = docs.sparkSession.sparkContext.broadcast(needed)
+def _sets_of(ids: DataFrame, docs: DataFrame) -> DataFrame:
+    """``node, shingles`` of the documents in ``ids(id)``, and of a few others."""
+    needed = docs.sparkSession.sparkContext.broadcast(key_bitmap(ids, F.xxhash64("id")))
 
     def shingle_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = WordHashes()
@@ -159,51 +154,93 @@ def _linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
             .select("a", "b"))
 
 
-def closest_of_other_components(rows: dict[str, np.ndarray], count: int) -> Iterator[tuple[int, int, int]]:
-    """For each row outside the usual component: the up to ``count`` closest rows of other components
-    that it may be linked with, each with the number of further ones."""
+def with_possible_links(rows: dict[str, np.ndarray]) -> np.ndarray:
+    """Which rows may be linked with a row of another component, by their sketches."""
+    found = np.zeros(len(rows["node"]), bool)
     sketches, shingles, samples = rows["sketch"], rows["n_shingles"], rows["n_samples"]
-    for i in np.flatnonzero(rows["component"] != rows["usual"]):
+    for i in np.flatnonzero(rows["outside"]):
         others = np.flatnonzero(rows["component"] != rows["component"][i])
         bits = np.bitwise_count(sketches[others] ^ sketches[i]).sum(axis=1, dtype=np.int64)
-        possible = may_be_linked(bits, shingles[i], shingles[others], samples[i] + samples[others])
-        others, bits = others[possible], bits[possible]
-        nearest = others[np.lexsort((rows["node"][others], bits))[:count]]
-        for j in nearest:
-            yield rows["node"][i], rows["node"][j], len(others) - len(nearest)
-
-
-def _candidates(apart: DataFrame, count: int) -> DataFrame:
-    """Pairs ``(a, b, further)`` from :func:`closest_of_other_components` in each bucket of ``apart``."""
-    numbers = ("node", "component", "usual", "n_shingles", "n_samples")
-
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def found_in(block: pa.Table) -> pa.RecordBatch:
-            rows = {c: block[c].to_numpy() for c in numbers}
-            rows["sketch"] = block["sketch"].combine_chunks().flatten().to_numpy().view(np.uint64).reshape(len(block), -1)
-            found = np.array(list(closest_of_other_components(rows, count)), np.int64).reshape(-1, 3)
-            return pa.RecordBatch.from_arrays(
-                [pa.array(x) for x in (found[:, :2].min(axis=1), found[:, :2].max(axis=1), found[:, 2])], ["a", "b", "further"])
-
-        held = None
-        for batch in batches:
-            rows = pa.Table.from_batches([batch])
-            rows = rows if held is None else pa.concat_tables([held, rows])
-            key = rows["key"].to_numpy()
-            starts = np.flatnonzero(np.diff(key, prepend=key[:1] - 1)) if len(key) else [0]
-            for start, end in zip(starts, starts[1:]):
-                yield found_in(rows.slice(start, end - start))
-            held = rows.slice(starts[-1])  # the next batch may go on with it
-        if held is not None and len(held):
-            yield found_in(held)
-
+        possible = others[may_be_linked(bits, shingles[i], shingles[others], samples[i] + samples[others])]
+        found[possible] = True
+        found[i] |= len(possible) > 0
+    return found
+
+
+def joining_links(nodes: np.ndarray, components: np.ndarray, outside: np.ndarray, shingles: np.ndarray,
+                  sizes: np.ndarray) -> list[tuple[int, int]]:
+    """Linked pairs that join all ``components`` with a link between them, as few as that takes.
+    ``shingles`` holds the sets one after the other, ``sizes`` their sizes."""
+    used, codes = np.unique(shingles, return_inverse=True)
+    starts = np.cumsum(sizes) - sizes
+    joined, links, own = components.copy(), [], np.zeros(len(used), bool)
+    for i in np.flatnonzero(outside):
+        mine = codes[starts[i]:starts[i] + sizes[i]]
+        own[mine] = True
+        shared = np.add.reduceat(own[codes], starts, dtype=np.int64)
+        own[mine] = False
+        linked = np.flatnonzero((100 * shared >= SIMILARITY_PERCENT * (sizes[i] + sizes - shared)) & (joined != joined[i]))
+        for component, at in zip(*np.unique(joined[linked], return_index=True)):
+            links.append((int(nodes[i]), int(nodes[linked[at]])))
+            joined[joined == component] = joined[i]
+    return links
+
+
+def _by_key(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """The rows of each ``key`` together; batches are sorted by it."""
+    held = None
+    for batch in batches:
+        rows = pa.Table.from_batches([batch])
+        rows = rows if held is None else pa.concat_tables([held, rows])
+        if not len(rows):
+            continue
+        key = rows["key"].to_numpy()
+        starts = np.flatnonzero(np.concatenate([[True], key[1:] != key[:-1]]))
+        for start, end in zip(starts, starts[1:]):
+            yield rows.slice(start, end - start).combine_chunks()
+        held = rows.slice(starts[-1])  # the next batch may go on with it
+    if held is not None:
+        yield held.combine_chunks()
+
+
+def _compare_sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for block in _by_key(batches):
+        rows = {c: block[c].to_numpy() for c in ("node", "component", "outside", "n_shingles", "n_samples")}
+        rows["sketch"] = block["sketch"].combine_chunks().flatten().to_numpy().view(np.uint64).reshape(len(block), -1)
+        kept = block.select(["key", "node", "component", "outside"]).filter(pa.array(with_possible_links(rows)))
+        yield from kept.to_batches()
+
+
+def _compare_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for block in _by_key(batches):
+        sets = block["shingles"].combine_chunks()
+        links = joining_links(*(block[c].to_numpy() for c in ("node", "component", "outside")), sets.flatten().to_numpy(),
+                              sets.value_lengths().to_numpy().astype(np.int64))
+        if links:
+            yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in zip(*links)], ["a", "b"])
+
+
+def _links_between_components(shared: DataFrame, nodes: DataFrame, labels: DataFrame, docs: DataFrame) -> DataFrame:
+    """Links ``(a, b)`` that join all components with linked sets in a bucket of ``shared``."""
+    placed = cut_lineage(
+        shared.where("n > 2").join(labels, "node", "left")
+        .select("bucket", "node", "n_shingles", F.coalesce("component", "node").alias("component")))
+    usual = (placed.groupBy("bucket", "component").agg(F.count("*").alias("sets"), F.sum("n_shingles").alias("shingles"))
+             .groupBy("bucket").agg(
+                 F.max_by("component", F.struct("sets", "component")).alias("usual"), F.count("*").alias("components"),
+                 F.ceil(F.greatest(F.sum("sets") / BLOCK_SETS, F.sum("shingles") / BLOCK_SHINGLES)).alias("blocks"))
+             .where("components > 1"))
     # Each pair of blocks meets once, in the task of its key.
-    own, all_ = F.pmod(F.xxhash64("node"), "blocks"), F.sequence(F.lit(0), F.col("blocks") - 1)
-    meeting = F.transform(all_, lambda other: F.xxhash64("bucket", F.least(own, other), F.greatest(own, other)))
-    dealt = apart.select(F.explode(meeting).alias("key"), *numbers, "sketch")
-    return (dealt.repartition("key").sortWithinPartitions("key")
-            .mapInArrow(compare, "a bigint, b bigint, further bigint")
-            .groupBy("a", "b").agg(F.max("further").alias("further")))
+    own = F.pmod(F.xxhash64("node"), "blocks")
+    meeting = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1),
+                          lambda other: F.xxhash64("bucket", F.least(own, other), F.greatest(own, other)))
+    dealt = (placed.drop("n_shingles").join(usual, "bucket")
+             .select(F.explode(meeting).alias("key"), "node", "component", (F.col("component") != F.col("usual")).alias("outside"))
+             .join(nodes.select("node", "n_shingles", "n_samples", "sketch"), "node"))
+    possible = cut_lineage(dealt.repartition("key").sortWithinPartitions("key").mapInArrow(
+        _compare_sketches, "key bigint, node bigint, component bigint, outside boolean"))
+    return (possible.join(_sets_of(possible.select(F.col("node").alias("id")), docs), "node")
+            .repartition("key").sortWithinPartitions("key").mapInArrow(_compare_sets, "a bigint, b bigint").distinct())
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -219,36 +256,17 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         signatures.where("fingerprint IS NOT NULL AND doc_id IS NOT NULL").groupBy("fingerprint")
         .agg(F.min("doc_id").alias("node"),
              *(F.first(c).alias(c) for c in ("n_shingles", "n_samples", "sketch", "bands"))))
-    members = nodes.select("node", F.explode("bands").alias("bucket"))
+    members = nodes.select("node", "n_shingles", F.explode("bands").alias("bucket"))
     firsts = (members.groupBy("bucket").agg(F.min("node").alias("first"), F.count("*").alias("n"))
               .where("n > 1"))
     shared = cut_lineage(members.join(firsts, "bucket"))
     to_first = shared.where("node <> first").select(F.col("first").alias("a"), F.col("node").alias("b")).distinct()
     pairs = cut_lineage(_close(to_first, nodes))
-    links = cut_lineage(_linked(pairs, _sets_of(pairs, docs)))
+    links = cut_lineage(_linked(pairs, _sets_of(pairs.select(F.explode(F.array("a", "b")).alias("id")), docs)))
     labels = connected_components(links)
-
-    tested, count = pairs, CLOSEST
-    while True:
-        placed = cut_lineage(
-            shared.where("n > 2").join(labels, "node", "left")
-            .select("bucket", "node", F.coalesce("component", "node").alias("component")))
-        usual = (placed.groupBy("bucket", "component").count().groupBy("bucket")
-                 .agg(F.max_by("component", F.struct("count", "component")).alias("usual"),
-                      F.ceil(F.sum("count") / BLOCK_SETS).alias("blocks"), F.count("*").alias("components"))
-                 .where("components > 1"))
-        apart = placed.join(usual, "bucket").join(nodes.select("node", "n_shingles", "n_samples", "sketch"), "node")
-        found = cut_lineage(_candidates(apart, count))
-        fresh = cut_lineage(found.join(tested, ["a", "b"], "left_anti").select("a", "b"))
-        if fresh.limit(1).count():
-            more = cut_lineage(_linked(fresh, _sets_of(fresh, docs)))
-            if more.limit(1).count():
-                links = links.union(more)
-                labels = connected_components(links)
-            tested = tested.union(fresh)
-        elif not found.where("further > 0").limit(1).count():
-            break
-        count *= MORE
+    more = cut_lineage(_links_between_components(shared, nodes, labels, docs))
+    if more.limit(1).count():
+        labels = connected_components(links.union(more))
 
     # A document belongs to the component of the smallest document with its shingle set. Copies
     # of an id with other texts are tied together by the id itself.

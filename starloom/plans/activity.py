@@ -12,10 +12,14 @@ order only the (few) periods of each user; top-k reports use :mod:`starloom.oper
 
 from __future__ import annotations
 
+import operator
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.functions.time import utc_date, utc_hour, year_month
+from starloom.operators.asof import join_latest
 from starloom.operators.dedup import distinct_row_counts
 from starloom.operators.matching import catalog_keys
 from starloom.operators.ranking import top_k_with_ties
@@ -23,6 +27,8 @@ from starloom.operators.runs import value_runs
 from starloom.operators.sessions import HOUR_MS, gap_sessions
 from starloom.plans.listening import known_user_plays, plays
 
+#: Makes estimates of distinct listeners err by about 0.8%.
+LISTENER_SKETCH_BITS = 14
 CANCEL_PAGE = "Cancellation Confirmation"
 
 
@@ -129,6 +135,67 @@ def dim_users_history(log: DataFrame) -> DataFrame:
                        F.col("n").alias("plays"))
 
 
+def songplays_user_periods(fact: DataFrame, history: DataFrame) -> DataFrame:
+    """Each row of the songplays fact with the one period of its user's level ``history`` in force at
+    its time, as ``period_level``, ``period_from`` and ``period_to``. Rows without a user have none."""
+    periods = history.select("user_id", F.col("valid_from").alias("period_from"), F.col("level").alias("period_level"),
+                             F.col("valid_to").alias("period_to"))
+    return (join_latest(fact, periods, "user_id", "ts", "period_from")
+            .select(*fact.columns, "period_level", "period_from", "period_to"))
+
+
+UPGRADE_PAGE = "Submit Upgrade"
+EVENT_ORDER = ("ts", "sessionId", "itemInSession", "page", "level")
+
+
+def upgrade_paths(log: DataFrame) -> DataFrame:
+    """The pages from a free play to the user's next submitted upgrade, with no other play in between:
+    ``path`` (pages joined by `` > ``), how often it was taken and by how many users.
+
+    Distinct log rows of a known user are ordered by time, session, item, page and level. Each page view
+    is given the play before it, so no task sees more of a user than one day and one path.
+    """
+    rows = _known_rows(log)
+    play_order = {c: f"play_{c}" for c in EVENT_ORDER}
+    plays_ = rows.where(F.col("page") == "NextSong").select("userId", *(F.col(c).alias(p) for c, p in play_order.items())).distinct()
+    views = rows.where(F.col("page") != "NextSong").distinct().select("userId", *EVENT_ORDER)
+    views = (join_latest(views, plays_, "userId", "ts", "play_ts", {c: p for c, p in play_order.items() if c != "ts"})
+             .where(F.col("play_level") == "free").withColumn("at", F.struct(*EVENT_ORDER)))
+    after = ["userId", *play_order.values()]
+    ends = views.where(F.col("page") == UPGRADE_PAGE).groupBy(*after).agg(F.min("at").alias("end"))
+    same_play = reduce(operator.and_, (F.col(f"v.{c}").eqNullSafe(F.col(f"e.{c}")) for c in after))
+    steps = views.alias("v").join(ends.alias("e"), same_play).where("at <= end").select("v.*", "end")
+    # Rows that equal the submission in order but not in other columns are submissions after it.
+    pages = F.array_sort(F.collect_list(F.when(F.col("at") < F.col("end"), F.col("at"))))
+    path = F.concat_ws(" > ", F.lit("NextSong"), F.transform(pages, lambda at: at["page"]), F.lit(UPGRADE_PAGE))
+    return (steps.groupBy(*after).agg(path.alias("path")).groupBy("path")
+            .agg(F.count(F.lit(1)).alias("upgrades"), F.countDistinct("userId").alias("users")))
+
+
+def store_daily_listeners(log: DataFrame, path: str) -> None:
+    """Store one summary of the distinct listeners of each UTC day (``day, listeners``), replacing all."""
+    (known_user_plays(log).groupBy(utc_date("ts").alias("day"))
+     .agg(F.hll_sketch_agg("userId", F.lit(LISTENER_SKETCH_BITS)).alias("listeners")).write.mode("overwrite").parquet(path))
+
+
+def listeners_between(days: DataFrame, first_day: str, last_day: str) -> float:
+    """Approximate distinct listeners from ``first_day`` to ``last_day``, from stored summaries alone."""
+    found = days.where(F.col("day").between(F.lit(first_day).cast("date"), F.lit(last_day).cast("date")))
+    return float(found.agg(F.hll_sketch_estimate(F.hll_union_agg("listeners"))).first()[0] or 0)
+
+
+def rolling_listeners(days: DataFrame, lengths: tuple[int, ...] = (7, 30)) -> DataFrame:
+    """For each day with plays, the approximate distinct listeners of the last 7 and 30 calendar days, as
+    ``listeners_7d`` and ``listeners_30d``. Each stored summary is merged into the days it counts for."""
+    ago = F.explode(F.sequence(F.lit(0), F.lit(max(lengths) - 1)))
+    merged = (days.select("day", "listeners", ago.alias("ago")).withColumn("day", F.date_add("day", F.col("ago")))
+              .groupBy("day").agg(
+                  F.count_if(F.col("ago") == 0).alias("_own"),
+                  *(F.hll_sketch_estimate(F.hll_union_agg(F.when(F.col("ago") < n, F.col("listeners")))).cast("double")
+                    .alias(f"listeners_{n}d") for n in lengths)))
+    return merged.where("_own > 0").drop("_own")
+
+
 def level_conversions(history: DataFrame) -> DataFrame:
     """Upgrades (paid after free) and downgrades (free after paid) per UTC month of the change."""
     prev = F.lag("level").over(Window.partitionBy("user_id").orderBy("valid_from", "level"))

@@ -11,6 +11,7 @@ from pyspark.sql.types import StringType
 
 from starloom.operators.components import connected_components
 from starloom.operators.matching import CATALOG_KEYS
+from starloom.operators.spelling import join_misspelt
 from starloom.plans.activity import unmatched_plays
 
 # Epoch values below this are seconds, not milliseconds (1e11 ms is 1973-03-03).
@@ -138,6 +139,18 @@ def unicode_variant_matches(log: DataFrame, catalog: DataFrame) -> DataFrame:
             .select("artist", "song", "length", "song_id", "plays"))
 
 
+def misspelt_song_matches(log: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Played names (artist and song) that the catalog lacks, with each catalog name at most two typing
+    errors away, their ``distance`` and the plays. Plays are counted per name before the join."""
+    known = (catalog.select(F.col("artist_name").alias("catalog_artist"), F.col("title").alias("catalog_title"))
+             .dropna().distinct())
+    names = (log.where(F.col("page") == "NextSong").select("artist", "song").dropna()
+             .groupBy("artist", "song").agg(F.count(F.lit(1)).alias("plays")))
+    unknown = names.join(known, (F.col("artist") == F.col("catalog_artist")) & (F.col("song") == F.col("catalog_title")), "left_anti")
+    return (join_misspelt(unknown, known, ("artist", "song"), ("catalog_artist", "catalog_title"))
+            .select("artist", "song", "catalog_artist", "catalog_title", "distance", "plays"))
+
+
 def song_master_ids(catalog: DataFrame) -> DataFrame:
     """For each song id the least id of its group, and the group's size. Ids belong together when
     records of them agree exactly in artist, title and duration, also over further ids."""

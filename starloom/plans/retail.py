@@ -122,12 +122,12 @@ def sales_summary_outer(customer_lo: DataFrame, customer_ny: DataFrame, orders:
     customers = merge_customers(customer_lo, customer_ny, False)
     salesmen = merge_salesmen(salesman_lo, salesman_ny, False).select("salesman_id", "name", "city")
     # Left joins from the customers: a customer id without orders keeps one row with NULL
-    # salesman and amount, which lands in the (NULL, NULL) group with 0.
-    return (_copies(customers)
-            .join(_pair_totals(orders), "customer_id", "left")
-            .join(salesmen, "salesman_id", "left")
-            .groupBy("name", "city")
-            .agg(F.sum(coalesce_zero(F.col("_amt0")) * F.col("_copies")).alias("tot_purch_amt")))
+    # salesman and amount, which lands in the (NULL, NULL) group with 0. Summing per salesman before
+    # the second join leaves one row for all of them, however many there are.
+    per_salesman = (_copies(customers).join(_pair_totals(orders), "customer_id", "left").groupBy("salesman_id")
+                    .agg(F.sum(coalesce_zero(F.col("_amt0")) * F.col("_copies")).alias("_total")))
+    return (per_salesman.join(salesmen, "salesman_id", "left")
+            .groupBy("name", "city").agg(F.sum("_total").alias("tot_purch_amt")))
 
 
 def sort_by_name(summary: DataFrame) -> DataFrame:
@@ -169,6 +169,29 @@ def salesman_commission(salesman_lo: DataFrame, salesman_ny: DataFrame, orders:
             .select("salesman_id", "name", "city", "commission", "sales", "commission_amt"))
 
 
+def sales_double_counting(customer_lo: DataFrame, customer_ny: DataFrame, orders: DataFrame,
+                          salesman_lo: DataFrame, salesman_ny: DataFrame) -> DataFrame:
+    """How much of each matched total comes from counting an order more than once.
+
+    Per salesman (name, city): the distinct orders, those counted repeatedly, and the sum of amounts as
+    reported and with each order counted once (NULL amounts skipped; NULL without any amount). An order
+    repeats when the extract lists it twice or when its customer or salesman has several differing rows.
+    Identical order lines and the rows of a customer or salesman are counted before the joins, and each
+    order is summed up before its salesman is, so a salesman with very many orders is spread over tasks.
+    """
+    lines = orders.groupBy("ord_no", "customer_id", "salesman_id", "purch_amt").agg(F.count(F.lit(1)).alias("_lines"))
+    credited = (merge_salesmen(salesman_lo, salesman_ny, True).groupBy("salesman_id", "name", "city")
+                .agg(F.count(F.lit(1)).alias("_listed")))
+    per_order = (lines.join(_copies(merge_customers(customer_lo, customer_ny, True)), "customer_id")
+                 .join(credited, "salesman_id").withColumn("_rows", F.col("_lines") * F.col("_copies") * F.col("_listed"))
+                 .groupBy("name", "city", "ord_no")
+                 .agg(F.sum("_rows").alias("_rows"), F.sum(F.col("purch_amt") * F.col("_rows")).alias("_reported"),
+                      F.max("purch_amt").alias("_once")))
+    return (per_order.groupBy("name", "city")
+            .agg(F.count(F.lit(1)).alias("orders"), F.count_if(F.col("_rows") > 1).alias("repeated"),
+                 F.sum("_reported").alias("reported_amt"), F.sum("_once").alias("once_amt")))
+
+
 # Order reports --------------------------------------------------------------------------------
 
 def customer_totals(customer_lo: DataFrame, customer_ny: DataFrame, orders: DataFrame) -> DataFrame:

@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starloom import schemas
 from starloom.functions.time import calendar_parts, millis_to_seconds
+from starloom.jobs.log_repair import read_clean_log, repair_log, store_log
 from starloom.plans import activity, listening, quality
 from starloom.session import scratch_path
 from starloom.sinks.csv_files import read_csv_files, write_csv_files
+from starloom.sinks.datasets import read_dataset, write_dataset
 from starloom.sources.tables import read_table
 
 
@@ -163,6 +165,22 @@ def dim_users_history(spark: SparkSession, tables: str) -> DataFrame:
     return activity.dim_users_history(_log(spark, tables))
 
 
+def songplays_user_periods(spark: SparkSession, tables: str) -> DataFrame:
+    """The songplays fact with the level period of its user in force at each play."""
+    return activity.songplays_user_periods(_fact(spark, tables), dim_users_history(spark, tables))
+
+
+def upgrade_paths(spark: SparkSession, tables: str) -> DataFrame:
+    return activity.upgrade_paths(_log(spark, tables))
+
+
+def rolling_listeners_approx(spark: SparkSession, tables: str) -> DataFrame:
+    """Listeners of the last 7 and 30 days, from summaries of each day stored in a new folder."""
+    path = scratch_path(spark, "daily-listeners")
+    activity.store_daily_listeners(_log(spark, tables), path)
+    return activity.rolling_listeners(spark.read.parquet(path))
+
+
 def level_conversions(spark: SparkSession, tables: str) -> DataFrame:
     return activity.level_conversions(activity.dim_users_history(_log(spark, tables)))
 
@@ -215,6 +233,16 @@ def log_quarantine(spark: SparkSession, tables: str) -> DataFrame:
     return spark.read.parquet(f"{out}/quarantine")
 
 
+def job_log_repair(spark: SparkSession, tables: str) -> DataFrame:
+    """Store the log split into clean and quarantined rows, with the songplays of the clean ones, then
+    repair the quarantine. Returns the songplays as stored afterwards."""
+    root, catalog = scratch_path(spark, "log-repair"), _catalog(spark, tables)
+    store_log(_log(spark, tables), f"{root}/log")
+    write_dataset(listening.fact_songplays(read_clean_log(spark, f"{root}/log"), catalog), f"{root}/songplays", ["year", "month"])
+    repair_log(spark, f"{root}/log", catalog, f"{root}/songplays")
+    return read_dataset(spark, f"{root}/songplays", schemas.SONGPLAYS)
+
+
 def daily_plays_by_level(spark: SparkSession, tables: str) -> DataFrame:
     return activity.daily_plays_by_level(_log(spark, tables))
 

@@ -156,3 +156,8 @@ def customer_conflicts(spark: SparkSession, tables: str) -> DataFrame:
 def order_credit_mismatch(spark: SparkSession, tables: str) -> DataFrame:
     t = _tables(spark, tables)
     return retail.order_credit_mismatch(t["customer_lo"], t["customer_ny"], t["retail_orders"])
+
+
+def sales_double_counting(spark: SparkSession, tables: str) -> DataFrame:
+    t = _tables(spark, tables)
+    return retail.sales_double_counting(t["customer_lo"], t["customer_ny"], t["retail_orders"], t["salesman_lo"], t["salesman_ny"])

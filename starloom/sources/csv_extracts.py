@@ -10,8 +10,10 @@
 * :func:`read_csv_with_rejects` -- rows under a declared schema together with the lines that do
   not fit it.
 
-Fields follow the usual rules of CSV: a quoted field may hold commas, and a doubled quote in it
-stands for one. Leading and trailing blanks in values are kept as written.
+Fields follow the usual rules of CSV: a quoted field may hold commas and line breaks, and a doubled
+quote in it stands for one. Leading and trailing blanks in values are kept as written. As a line break
+may belong to a field, a file can't be split: one task reads each file, so a large extract should come
+as a folder of several.
 """
 
 from __future__ import annotations
@@ -20,7 +22,7 @@ from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-CSV_OPTIONS = {"header": "true", "escape": '"',
+CSV_OPTIONS = {"header": "true", "escape": '"', "multiLine": "true",
                "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 
@@ -40,14 +42,18 @@ def register_csv_table(spark: SparkSession, table: str, path: str, schema: T.Str
 
     An existing definition of ``table`` is dropped first; for a table over external files that
     removes only the definition, never the files. With ``fail_on_bad_value``, a value that does
-    not parse makes the registration fail, whatever column it is in.
+    not parse makes the registration fail, whatever column it is in, and leaves no table behind.
     """
     spark.sql(f"DROP TABLE IF EXISTS {table}")
     options = CSV_OPTIONS | ({"mode": "FAILFAST"} if fail_on_bad_value else {})
     registered = spark.catalog.createTable(table, path=path, source="csv", schema=schema, **options)
     if fail_on_bad_value:
         # Queries parse only the columns they use, so every column is parsed once here.
-        registered.write.format("noop").mode("overwrite").save()
+        try:
+            registered.write.format("noop").mode("overwrite").save()
+        except Exception:
+            spark.sql(f"DROP TABLE {table}")
+            raise
     return registered
 
 
@@ -59,10 +65,10 @@ def load_csv_table(spark: SparkSession, path: str, table: str, mode: str = "over
 
 
 def exact_reader(spark: SparkSession) -> DataFrameReader:
-    """A CSV reader that keeps line breaks inside quoted fields and tells NULL (an empty field) from
-    empty text (``""``). Such a file can't be split, so one task reads each file."""
+    """A CSV reader that keeps line breaks inside quoted fields exactly as written and tells NULL (an
+    empty field) from empty text (``""``)."""
     # Empty fields are NULL under any null text; this one can't be mistaken for a value.
-    return spark.read.options(multiLine="true", lineSep="\n", nullValue="\0NULL\0", emptyValue="", **CSV_OPTIONS)
+    return spark.read.options(lineSep="\n", nullValue="\0NULL\0", emptyValue="", **CSV_OPTIONS)
 
 
 def read_csv_with_rejects(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:

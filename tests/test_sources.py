@@ -97,3 +97,33 @@ def test_malformed_lines_follow_the_bad_record_policy(spark, scratch):
     assert [r.ts for r in read_event_log(spark, scratch, schemas.LOG_EVENT, "drop").collect()] == [1]
     with pytest.raises(Exception):
         read_event_log(spark, scratch, schemas.LOG_EVENT, "fail").collect()
+
+
+def test_line_breaks_in_quoted_fields(spark, scratch):
+    """An extract made up for the test, with a line break, a comma and quotes inside names."""
+    import uuid
+    from starloom import schemas
+    from starloom.sources.csv_extracts import load_csv_table, read_csv_inferred, register_csv_table
+    from starloom.sources.landing import land_files
+    rows = [(1, "Ann\nSmith", "a, \"b\"", 0.1), (2, "Bob", "London", 0.2)]
+    path = f"{scratch}/salesman.csv"
+    with open(path, "w") as file:
+        file.write('salesman_id,name,city,commission\n1,"Ann\nSmith","a, ""b""",0.1\n2,Bob,London,0.2\n')
+    table = f"t_{uuid.uuid4().hex[:8]}"
+    read = [read_csv_inferred(spark, path), load_csv_table(spark, path, f"{table}_managed"),
+            register_csv_table(spark, table, path, schemas.SALESMAN),
+            land_files(spark, scratch, "salesman*.csv", f"{scratch}/landed").drop("source_file")]
+    assert [sorted(map(tuple, df.collect())) for df in read] == [rows] * 4
+
+
+def test_no_table_is_left_over_a_bad_file(spark, scratch):
+    import uuid
+    import pytest
+    from starloom import schemas
+    from starloom.sources.csv_extracts import register_csv_table
+    with open(f"{scratch}/bad.csv", "w") as file:
+        file.write("salesman_id,name,city,commission\n1,Ann,London,none\n")
+    table = f"t_{uuid.uuid4().hex[:8]}"
+    with pytest.raises(Exception):
+        register_csv_table(spark, table, f"{scratch}/bad.csv", schemas.SALESMAN)
+    assert not spark.catalog.tableExists(table)

@@ -104,15 +104,13 @@ def assign_shards(docs: DataFrame, shards: int, keys: tuple[str, ...] = ("doc_id
     A row's place on the ring depends on its ``keys``. With the text or a hash of it among them,
     rows with NULL or repeated ids don't meet in one cell. An empty table gives an empty result.
     """
-    placed = docs.drop("shard", "slot").withColumn(
-        "ring place", F.xxhash64(F.lit(seed + 1), *keys))
+    own = F.struct(*(c for c in docs.columns if c.lower() not in ("shard", "slot")))  # so that no name clashes
+    placed = docs.select(own.alias("own"), F.xxhash64(F.lit(seed + 1), *keys).alias("ring place"))
     cell = F.shiftrightunsigned("ring place", 64 - CELL_BITS)
     counts = cut_lineage(placed.groupBy(cell.alias("cell")).agg(F.count("*").alias("n")))
     runs = cut_lineage(_placements(counts, docs, shards, seed))
-    inside = Window.partitionBy("cell").orderBy("ring place", *keys)
+    inside = Window.partitionBy("cell").orderBy("ring place", *(F.col("own")[k] for k in keys))
     run = F.expr("filter(runs, r -> r.start <= rank)[0]")
     return (placed.withColumn("cell", cell).withColumn("rank", F.row_number().over(inside) - 1)
             .join(F.broadcast(runs), "cell").withColumn("run", run)
-            .withColumns({"shard": F.col("run.shard"),
-                          "slot": F.col("run.slot") + F.col("rank") - F.col("run.start")})
-            .drop("cell", "rank", "runs", "run", "ring place"))
+            .select("own.*", "run.shard", (F.col("run.slot") + F.col("rank") - F.col("run.start")).alias("slot")))

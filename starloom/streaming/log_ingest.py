@@ -3,8 +3,8 @@
 The file source remembers in its checkpoint which files it has processed, so a restarted query
 reads only files that arrived since. Each micro-batch matches its plays to the static catalog
 and merges them into the stored fact with :func:`starloom.sinks.datasets.merge_partitions`,
-which rewrites only the year-month partitions that receive rows and de-duplicates against the
-stored rows. A batch replayed after a failure therefore adds nothing twice, and late rows land
+which reads only the year-month partitions that receive rows and adds those that are not
+stored yet. A batch replayed after a failure therefore adds nothing twice, and late rows land
 in their own month whatever the arrival order.
 """
 

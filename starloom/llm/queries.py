@@ -31,8 +31,9 @@ SHARDS = 40
 #: Labels up to this number are sent to every task.
 BROADCAST_LABELS = 1_000_000
 MIXTURE_WEIGHTS = {"domain": {"web": 0.3, "curated": 0.7}}
-#: Mail addresses and numbers of five or more digits.
-PERSONAL_DATA = r"[\w.+-]+@[\w-]+(?:\.[\w-]+)+|\d(?:[ -]?\d){4,}"
+#: Mail addresses and numbers of five or more digits. An address begins where its run of letters does or
+#: where the match before it ended, so a long word is read once.
+PERSONAL_DATA = r"(?:\G|(?<![\w.+-]))[\w.+-]++@[\w-]+(?:\.[\w-]+)+|\d(?:[ -]?\d){4,}"
 
 
 def mixture_levels() -> dict[str, Column]:

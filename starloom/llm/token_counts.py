@@ -1,9 +1,10 @@
 """Token counts of documents that are kept up to date while the documents are edited.
 
 A text falls into pre-tokens, the pieces that a byte-pair encoding never merges across. They are
-grouped into leaves of a segment tree whose nodes hold the characters and tokens below them. An
-edit re-encodes only the leaves it touches and the text around them up to the point where old and
-new pre-tokens agree again; then the sums above those leaves are renewed.
+grouped into leaves of a segment tree whose nodes hold the characters and tokens below them. Edits
+re-encode only the leaves they touch and the text around them up to the point where old and new
+pre-tokens agree again; then the sums above those leaves are renewed. All edits of a text are made in
+one pass, so the work grows with the text and the edits, not with their product.
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ from __future__ import annotations
 import base64
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import pairwise
 
 import pyarrow as pa
 import regex
@@ -21,6 +23,8 @@ from pyspark.sql import functions as F
 #: Splits text into pre-tokens for byte-level encodings.
 PRE_TOKENS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 LEAF_PIECES = 64
+#: Where a pre-token ends never depends on more than this many characters after it.
+CONTEXT = 3
 
 
 class PieceCounts(dict):
@@ -50,25 +54,28 @@ class TokenTree:
     """The tokens of one text, by leaf and in total."""
 
     def __init__(self, text: str, counts: PieceCounts):
-        self.counts = counts
-        self.encoded_chars = 0
-        self._build(self._leaves(counts.split(text)))
-
-    def _leaves(self, pieces: list[str]) -> list[tuple[str, int, int]]:
-        """Text, length of its last piece and tokens for each group of pieces."""
-        groups = [pieces[i:i + LEAF_PIECES] for i in range(0, len(pieces), LEAF_PIECES)]
-        leaves = [("".join(g), len(g[-1]), sum(map(self.counts.__getitem__, g))) for g in groups]
-        self.encoded_chars += sum(len(leaf[0]) for leaf in leaves)
+        self.counts, self.text, self.encoded_chars = counts, text, 0
+        self._build(self._leaves(counts.split(text), 0))
+
+    def _leaves(self, pieces: list[str], wanted: int) -> list[tuple[int, int]]:
+        """Characters and tokens of ``wanted`` leaves that share the pieces, or of another number of
+        leaves if those would be too short or too long."""
+        if not wanted * LEAF_PIECES // 4 <= len(pieces) <= wanted * LEAF_PIECES * 2:
+            wanted = -(-len(pieces) // LEAF_PIECES)
+        cuts = [len(pieces) * i // wanted for i in range(wanted + 1)] if wanted else []
+        groups = [pieces[i:j] for i, j in pairwise(cuts)]
+        leaves = [(sum(map(len, g)), sum(map(self.counts.__getitem__, g))) for g in groups]
+        self.encoded_chars += sum(chars for chars, _ in leaves)
         return leaves
 
-    def _build(self, leaves: list[tuple[str, int, int]]) -> None:
+    def _build(self, leaves: list[tuple[int, int]]) -> None:
         size = 1
         while size < len(leaves):
             size *= 2
-        self.size, self.leaves = size, leaves
-        self.chars, self.tokens = [0] * (2 * size), [0] * (2 * size)
-        for i, leaf in enumerate(leaves):
-            self.chars[size + i], self.tokens[size + i] = len(leaf[0]), leaf[2]
+        self.size, self.n_leaves = size, len(leaves)
+        padding = [0] * (size - len(leaves))
+        self.chars = [0] * size + [chars for chars, _ in leaves] + padding
+        self.tokens = [0] * size + [tokens for _, tokens in leaves] + padding
         for node in range(size - 1, 0, -1):
             self._renew(node)
 
@@ -80,10 +87,6 @@ class TokenTree:
     def n_tokens(self) -> int:
         return self.tokens[1]
 
-    @property
-    def text(self) -> str:
-        return "".join(leaf[0] for leaf in self.leaves)
-
     def _find(self, position: int) -> tuple[int, int]:
         """The leaf that holds a character, and the characters before that leaf."""
         node, before = 1, 0
@@ -92,51 +95,65 @@ class TokenTree:
             if position >= before + self.chars[node]:
                 before += self.chars[node]
                 node += 1
-        return min(node - self.size, max(len(self.leaves) - 1, 0)), before
-
-    def replace(self, start: int, end: int, new: str) -> None:
-        """Put ``new`` in place of the characters from ``start`` to ``end``."""
-        if not self.leaves:
-            self._build(self._leaves(self.counts.split(new)))
+        return node - self.size, before
+
+    def replace(self, edits: list[tuple[int, int, str]]) -> None:
+        """Put new text in place of the characters from a start to an end, for each ``(start, end, new)``
+        of ``edits``. They refer to the text before the call, ascend and don't overlap."""
+        parts, copied = [], 0
+        for start, end, new in edits:
+            parts += self.text[copied:start], new
+            copied = end
+        self.text = "".join([*parts, self.text[copied:]])
+        if not self.n_leaves:
+            self._build(self._leaves(self.counts.split(self.text), 0))
             return
-        total = self.chars[1]
-        start, end = max(0, min(start, total)), max(0, min(end, total))
-        first, before = self._find(max(min(start, total - 1), 0))
-        if first:  # an edit can merge with the piece before it
-            first -= 1
-            before -= len(self.leaves[first][0])
-        last = max(self._find(max(min(end, total - 1), 0))[0], first)
-        old = "".join(leaf[0] for leaf in self.leaves[first:last + 1])
-        region = old[:start - before] + new + old[end - before:]
-        while True:
-            # The pieces of the region stand if the next leaf still begins a piece of its own.
-            if last + 1 == len(self.leaves):
-                pieces = self.counts.split(region)
-                break
-            following = self.leaves[last + 1][0]
-            pieces, length = self.counts.split(region + following), 0
-            for count, piece in enumerate(pieces):
-                if length >= len(region):
+        changes, done, shift = [], 0, 0
+        while done < len(edits):
+            first, begin = self._find(max(edits[done][0] - CONTEXT, 0))
+            after, end = first + 1, begin + self.chars[self.size + first]
+            begin, pieces = begin + shift, []
+            while True:
+                # The region takes in all edits that could change where its last piece ends.
+                while done < len(edits) and edits[done][0] < end + CONTEXT:
+                    start, stop, new = edits[done]
+                    while end < stop:
+                        end += self.chars[self.size + after]
+                        after += 1
+                    shift += len(new) - (stop - start)
+                    done += 1
+                found = self.counts.split(self.text, begin, end + shift + CONTEXT)
+                reached = min(end + shift + CONTEXT, len(self.text))
+                while reached > end + shift:
+                    reached -= len(found.pop())
+                pieces += found
+                if reached == end + shift:  # the next leaf still begins with a piece of its own
                     break
-                length += len(piece)
-            if length == len(region) and len(following) > 1:
-                pieces = pieces[:count]
-                break
-            region += following
-            last += 1
-        renewed = self._leaves(pieces)
-        if len(renewed) == last + 1 - first:
-            self.leaves[first:last + 1] = renewed
+                begin = reached
+                end += self.chars[self.size + after]
+                after += 1
+            changes.append((first, after, self._leaves(pieces, after - first)))
+        self._change(changes)
+
+    def _change(self, changes: list[tuple[int, int, list[tuple[int, int]]]]) -> None:
+        """Put new leaves in place of those from a first to before a last one, and renew the sums."""
+        if all(len(leaves) == after - first for first, after, leaves in changes):
             nodes = set()
-            for i, leaf in enumerate(renewed, self.size + first):
-                self.chars[i], self.tokens[i] = len(leaf[0]), leaf[2]
-                nodes.add(i // 2)
+            for first, _, leaves in changes:
+                for i, leaf in enumerate(leaves, self.size + first):
+                    self.chars[i], self.tokens[i] = leaf
+                    nodes.add(i // 2)
             while nodes and max(nodes):
                 for node in nodes:
                     self._renew(node)
                 nodes = {node // 2 for node in nodes}
-        else:  # another number of leaves: the sums move, the other leaves' counts stay
-            self._build(self.leaves[:first] + renewed + self.leaves[last + 1:])
+            return
+        old = list(zip(self.chars[self.size:], self.tokens[self.size:]))[:self.n_leaves]
+        whole, copied = [], 0
+        for first, after, leaves in changes:
+            whole += old[copied:first] + leaves
+            copied = after
+        self._build(whole + old[copied:])
 
 
 def count_tokens_after_masking(docs: DataFrame, ranks: bytes, pattern: str, mask: str) -> DataFrame:
@@ -154,11 +171,10 @@ def count_tokens_after_masking(docs: DataFrame, ranks: bytes, pattern: str, mask
             rows = []
             for text in batch["text"]:
                 text = text.as_py()
-                edits = [m.span() for m in find(text)]
+                edits = [(*m.span(), mask) for m in find(text)]
                 tree = TokenTree(text, counts)
                 n_tokens, encoded = tree.n_tokens, tree.encoded_chars
-                for start, end in reversed(edits):
-                    tree.replace(start, end, mask)
+                tree.replace(edits)
                 rows.append((n_tokens, len(edits), tree.n_tokens, tree.encoded_chars - encoded))
             yield pa.RecordBatch.from_arrays(
                 [batch["doc_id"], *(pa.array(x, pa.int64()) for x in (zip(*rows) if rows else [[]] * 4))],

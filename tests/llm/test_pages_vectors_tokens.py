@@ -4,11 +4,14 @@ import os
 import random
 
 import numpy as np
+import pytest
+from pyspark.sql import functions as F
 
 from starloom.llm.main_text import extract_main_text, main_texts, train_page_model
 from starloom.llm.nearest import integer_vectors, top_inner_products
 from starloom.llm.page_layouts import layouts
-from starloom.llm.token_counts import TokenTree, piece_counts
+from starloom.llm.queries import PERSONAL_DATA
+from starloom.llm.token_counts import TokenTree, count_tokens_after_masking, piece_counts
 
 
 def test_main_text_of_unseen_layouts():
@@ -57,19 +60,39 @@ def test_nearest_vectors_with_repeated_ids_and_lengths(spark):
     assert [(r.rank, r.vec_id) for r in sorted(found)] == [(1, 3), (2, 1), (3, 2)]
 
 
-def test_edited_counts_equal_new_counts():
-    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), "rb") as ranks:
-        counts = piece_counts(ranks.read())
+@pytest.fixture(scope="module")
+def ranks():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), "rb") as file:
+        return file.read()
+
+
+def test_edited_counts_equal_new_counts(ranks):
+    counts = piece_counts(ranks)
     draw = random.Random(4)
-    pieces = ["word", " ", "  ", "\n", "12", "it's", "é", ",", "a b c ", "\t", "x"]
-    for _ in range(60):
+    pieces = ["word", " ", "  ", "\n", "12", "it's", "'", "r", "é", ",", "a b c ", "\t", "x"]
+    for _ in range(300):
         text = "".join(draw.choices(pieces, k=draw.choice([0, 1, 5, 400])))
         tree = TokenTree(text, counts)
         for _ in range(6):
-            start = draw.randint(0, len(text))
-            end = min(len(text), start + draw.choice([0, 1, 4, 90]))
-            new = "".join(draw.choices(pieces, k=draw.choice([0, 1, 3, 80])))
-            tree.replace(start, end, new)
-            text = text[:start] + new + text[end:]
+            cuts = sorted(draw.choices(range(len(text) + 1), k=2 * draw.choice([0, 1, 1, 2, 30])))
+            edits = [(start, end if draw.random() < 0.1 else min(end, start + 3), "".join(draw.choices(pieces, k=draw.choice([0, 1, 3, 80]))))
+                     for start, end in zip(cuts[::2], cuts[1::2])]
+            tree.replace(edits)
+            for start, end, new in reversed(edits):
+                text = text[:start] + new + text[end:]
             assert tree.text == text
             assert tree.n_tokens == len(counts.encoding.encode_ordinary(text))
+
+
+def test_counts_after_masking_long_and_odd_texts(spark, ranks):
+    many = "call 55512345 or a.b@c.example " * 50_000
+    texts = [many, "x" * 1_000_000, None, "", "1 2 3 4 5ab@c.de", "no data here"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string").withColumn("n_edits", F.lit("other"))
+    found = {r.doc_id: r for r in count_tokens_after_masking(docs, ranks, PERSONAL_DATA, "[masked]").collect()}
+    encode = piece_counts(ranks).encoding.encode_ordinary
+    masked = {0: "call [masked] or [masked] " * 50_000, 4: "[masked][masked]"}
+    edits = {0: 100_000, 4: 2}
+    for i, text in enumerate(texts):
+        text = text or ""
+        assert tuple(found[i])[1:4] == (len(encode(text)), edits.get(i, 0), len(encode(masked.get(i, text)))), i
+    assert count_tokens_after_masking(docs.limit(0), ranks, PERSONAL_DATA, "[masked]").count() == 0

@@ -5,14 +5,18 @@ from __future__ import annotations
 import math
 import re
 from html.parser import HTMLParser
+from itertools import takewhile
 
 import numpy as np
 
 #: Elements that never hold text for readers.
-SKIPPED = frozenset("head script style noscript template button select textarea option svg math iframe "
-                    "object canvas audio video map dialog datalist".split())
+SKIPPED = frozenset("head title script style noscript template button select textarea option svg iframe "
+                    "object canvas audio video map dialog datalist annotation annotation-xml".split())
 INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark nobr q ruby rt rp s samp "
-                   "small span strike strong sub sup time tt u var wbr acronym".split())
+                   "small span strike strong sub sup time tt u var wbr acronym "
+                   # formulas
+                   "math semantics mrow mi mn mo ms mtext mfrac msqrt mroot msub msup msubsup munder mover munderover "
+                   "mmultiscripts mprescripts mtable mtr mtd mstyle mpadded mphantom mspace merror menclose".split())
 #: Elements that can stand in the head; any other one begins the body.
 IN_HEAD = frozenset("html head title base link meta style script noscript template".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -54,11 +58,13 @@ class PageTree(HTMLParser):
         if self._text:
             text = " ".join("".join(self._text).split())
             if text:
-                self.blocks.append((self._open[-1][1], text))
+                read = takewhile(lambda element: element[0] not in SKIPPED, self._open)
+                self.blocks.append(([node for _, node in read][-1], text))
             self._text = []
 
     def _close_to(self, depth: int) -> None:
-        self._flush()
+        if not any(tag in SKIPPED for tag, _ in self._open[:depth + 1]):  # skipped elements don't end a block
+            self._flush()
         while len(self._open) > depth:
             tag, _ = self._open.pop()
             self._skipped -= tag in SKIPPED
@@ -83,12 +89,13 @@ class PageTree(HTMLParser):
             return
         closes, bounds = _CLOSES.get(tag, (("p",), ("td", "th", "li", "div", "article", "section", "table")))
         for depth in range(len(self._open) - 1, 0, -1):
+            if self._open[depth][0] in SKIPPED or tag in SKIPPED or self._open[depth][0] in bounds:
+                break
             if self._open[depth][0] in closes:
                 self._close_to(depth)
                 break
-            if self._open[depth][0] in bounds:
-                break
-        self._flush()
+        if not self._skipped and tag not in SKIPPED:
+            self._flush()
         parent = self._open[-1][1]
         names = " ".join(v for k, v in attrs if v and k in ("class", "id", "role", "itemprop"))
         kinds = frozenset(_KIND_OF[t] for t in map(str.lower, _TOKENS.findall(names)) if t in _KIND_OF)

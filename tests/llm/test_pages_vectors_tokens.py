@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from starloom.llm.main_text import extract_main_text, main_texts, train_page_model
 from starloom.llm.nearest import integer_vectors, top_inner_products
 from starloom.llm.page_layouts import layouts
+from starloom.llm.page_tree import PageTree
 from starloom.llm.queries import PERSONAL_DATA
 from starloom.llm.token_counts import TokenTree, count_tokens_after_masking, piece_counts
 
@@ -31,6 +32,12 @@ def test_main_text_inside_a_form_and_after_an_open_head():
     assert sum(" ".join(p.main) == text for p, text in zip(pages, main_texts(in_form, model))) >= 0.9 * len(pages)
 
 
+def test_blocks_keep_formulas_and_pass_over_skipped_elements():
+    html = ("<title>Not text</title><p>Energy is <math><mi>E</mi><annotation>\\LaTeX</annotation></math> always"
+            "<svg><g><path/><text>no</text></g></svg>, says<script>p = '<p>'</script> she.<p>Next<button>Buy</button></p>")
+    assert [text for _, text in PageTree(html).blocks] == ["Energy is E always, says she.", "Next"]
+
+
 def test_main_text_of_odd_pages(spark):
     page = "<nav><a href='/'>Home</a></nav><article><h1>A &amp; B</h1><p>One,\n two<br>three.<p>Four words are here.</article><footer>&copy; us</footer>"
     pages = spark.createDataFrame([(1, page), (2, None), (3, ""), (4, "<<>&#x;</p>")], "page_id int, html string")

@@ -30,7 +30,8 @@ UNITS = frozenset("mm cm m km g kg mg l ml s ms min h hour hours minute minutes
                   "metre metres gram grams kilogram kilograms dollar dollars cent cents euro euros "
                   "percent degree degrees".split())
 _NUMBER = re.compile(r"[$€£]?[+-]?\d+(?:[.,/:]\d+)*(?:st|nd|rd|th|%)?")
-_EDGES = re.compile(r"^\W+|\W+$")
+#: Pairs of words weighed in one step.
+COMPARED_AT_ONCE = 2 ** 20
 _NAME, _STARTS_SENTENCE = np.uint64(1), np.uint64(2)
 _FLAGS = ~np.uint64(7)
 _SLOT = np.uint64(4)
@@ -38,7 +39,14 @@ _NAME_HASH = np.uint64(xxhash.xxh3_64_intdigest(b"<name>")) & _FLAGS
 
 
 def _plain(word: str) -> str:
-    return _EDGES.sub("", word) or word
+    if word.isalnum():
+        return word
+    start, end = 0, len(word)
+    while start < end and not (word[start].isalnum() or word[start] == "_"):
+        start += 1
+    while end > start and not (word[end - 1].isalnum() or word[end - 1] == "_"):
+        end -= 1
+    return word[start:end] or word
 
 
 class TemplateWords(dict):
@@ -53,8 +61,9 @@ class TemplateWords(dict):
         if len(self) >= self.limit:
             self.clear()
         plain = _plain(word)
-        kind = "<number>" if _NUMBER.fullmatch(plain) else "<unit>" if plain.lower() in UNITS else None
-        value = xxhash.xxh3_64_intdigest(kind or plain.lower()) & ~7
+        lower = plain.lower()
+        kind = "<unit>" if lower in UNITS else "<number>" if _NUMBER.fullmatch(plain) else None
+        value = xxhash.xxh3_64_intdigest(kind or lower) & ~7
         value |= bool(kind) * 4 | (word[-1] in ".!?:") * 2
         value |= (kind is None and plain[:1].isupper() and plain[1:].islower())
         self[word] = value
@@ -102,52 +111,104 @@ class _Words:
     def __init__(self, text: str, known: TemplateWords):
         words = text.split()
         self.plain = np.array([_plain(w).lower() for w in words], object)
+        self.codes = np.fromiter(map(hash, self.plain), np.int64, len(words))
         as_is, self.template = templates(words, known)
         codes = np.fromiter(map(known.__getitem__, words), np.uint64, len(words))
         self.unsure = as_is != self.template
         self.filled = (self.template == _NAME_HASH) | (codes & _SLOT != 0)
 
 
-def _compare(item: _Words, doc: _Words, shifts: list[int]) -> tuple[int, bool]:
-    """How many words of ``item`` are found in ``doc`` at ``shifts``, and whether values differ.
-
-    All words count at the best shift, and those in whole windows at the others.
-    """
-    size, best, in_windows, changed = len(item.plain), np.zeros(0, bool), np.zeros(len(item.plain), bool), False
+def _may_match(item: _Words, doc: _Words, shifts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each shift and word of ``item``: whether the word of ``doc`` there is equal, whether it is equal
+    or fills the same kind of placeholder, and whether the latter holds for a whole window around it."""
+    size = len(item.codes)
+    at = shifts[:, None] + np.arange(size)
+    inside = (at >= 0) & (at < len(doc.codes))
+    at[~inside] = 0
+    same = inside & (item.codes == doc.codes[at])
+    alike = same | inside & item.filled & doc.filled[at] & (item.template == doc.template[at])
     width = min(SHINGLE_WORDS, size)
-    for shift in shifts:
-        low, high = max(0, -shift), min(size, len(doc.plain) - shift)
-        if high - low < width:
-            continue
-        own, other = slice(low, high), slice(low + shift, high + shift)
-        same = (item.plain[own] == doc.plain[other]).astype(bool)
-        slots = item.filled[own] & doc.filled[other] & (item.template[own] == doc.template[other])
-        unsure = slots & (item.unsure[own] | doc.unsure[other])
-        alike = same | slots
-        whole = np.flatnonzero(np.convolve(alike, np.ones(width, int), "valid") == width)
-        if not len(whole):
-            continue
-        near = np.zeros(high - low, bool)
-        near[(whole[:, None] + np.arange(width)).ravel()] = True
-        pairs = set(zip(item.plain[own][near & slots & ~unsure], doc.plain[other][near & slots & ~unsure]))
-        forth, back = dict(pairs), {b: a for a, b in pairs}
-        if not len(forth) == len(back) == len(pairs):
-            continue
-        # Values outside whole windows and possible names count where they fit the others.
-        for i in np.flatnonzero(slots & ~same | slots & ~near):
-            a, b = item.plain[low + i], doc.plain[low + shift + i]
-            if forth.setdefault(a, b) != b or back.setdefault(b, a) != a:
-                alike[i] = same[i]
-        found = np.zeros(size, bool)
-        found[own] = alike
-        in_windows[own] |= near & alike
-        changed |= bool((alike & ~same).any())
-        if found.sum() > best.sum():
-            best = found
-    return int((best | in_windows).sum()) if len(best) else 0, changed
-
-
-def _compared(pairs: DataFrame, docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+    whole = np.lib.stride_tricks.sliding_window_view(alike, width, axis=1).all(axis=2)
+    near = np.zeros_like(alike)
+    for i in range(width):
+        near[:, i:i + whole.shape[1]] |= whole
+    return same, alike, near
+
+
+def _compare_at(item: _Words, doc: _Words, shift: int) -> tuple[np.ndarray, np.ndarray, bool] | None:
+    """The words of ``item`` found in ``doc`` at ``shift``, those of them in whole windows, and whether
+    values differ. None if the values do not correspond one to one."""
+    size = len(item.plain)
+    low, high = max(0, -shift), min(size, len(doc.plain) - shift)
+    own, other = slice(low, high), slice(low + shift, high + shift)
+    same = (item.plain[own] == doc.plain[other]).astype(bool)
+    slots = item.filled[own] & doc.filled[other] & (item.template[own] == doc.template[other])
+    unsure = slots & (item.unsure[own] | doc.unsure[other])
+    alike = same | slots
+    width = min(SHINGLE_WORDS, size)
+    whole = np.flatnonzero(np.convolve(alike, np.ones(width, int), "valid") == width)
+    near = np.zeros(high - low, bool)
+    near[(whole[:, None] + np.arange(width)).ravel()] = True
+    sure = near & slots & ~unsure
+    pairs = set(zip(item.plain[own][sure], doc.plain[other][sure]))
+    forth, back = dict(pairs), {b: a for a, b in pairs}
+    if not len(forth) == len(back) == len(pairs):
+        return None
+    # Values outside whole windows and possible names count where they fit the others.
+    for i in np.flatnonzero(slots & ~same | slots & ~near):
+        a, b = item.plain[low + i], doc.plain[low + shift + i]
+        if forth.setdefault(a, b) != b or back.setdefault(b, a) != a:
+            alike[i] = same[i]
+    found, in_windows = np.zeros(size, bool), np.zeros(size, bool)
+    found[own], in_windows[own] = alike, near & alike
+    return found, in_windows, bool((alike & ~same).any())
+
+
+def _compare(item: _Words, doc: _Words, shifts: list[int], least: float) -> tuple[int, bool]:
+    """How many words of ``item`` are found in ``doc`` at ``shifts``, and whether values differ; 0 if it
+    can't be ``least`` words.
+
+    All words count at the best shift, and those in whole windows at the others. A table of numbers
+    shares windows with an item at thousands of shifts, so all are weighed at once, and only those that
+    can still add words are compared in full, the most similar first.
+    """
+    size = len(item.plain)
+    block = max(1, COMPARED_AT_ONCE // size)
+
+    def blocks(values: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+        for i in range(0, len(values), block):
+            yield values[i:i + block], *_may_match(item, doc, values[i:i + block])
+
+    shifts = np.sort(np.array(shifts, np.int64))
+    in_reach = np.zeros(size, bool)
+    for _, _, _, near in blocks(shifts):
+        in_reach |= near.any(axis=0)
+    likeness, most = [], 0
+    for _, same, alike, near in blocks(shifts):
+        alike = alike & near.any(axis=1)[:, None]
+        most = max(most, int((alike | in_reach).sum(axis=1).max()))
+        likeness.append(alike.sum(axis=1) * (size + 1) + same.sum(axis=1))
+    if most < least:
+        return 0, False
+    best, in_windows, changed = np.zeros(size, bool), np.zeros(size, bool), False
+    for part, _, alike, near in blocks(shifts[np.argsort(-np.concatenate(likeness), kind="stable")]):
+        counts, left = alike.sum(axis=1), near.any(axis=1)
+        while left.any():
+            at = int(left.argmax())
+            left[at] = False
+            compared = _compare_at(item, doc, int(part[at]))
+            if compared is None:
+                continue
+            found, windows, differs = compared
+            in_windows |= windows
+            changed |= differs
+            if found.sum() > best.sum():
+                best = found
+            left &= (counts > best.sum()) | (near & ~(best | in_windows)).any(axis=1)
+    return int((best | in_windows).sum()), changed
+
+
+def _compared(pairs: DataFrame, docs: DataFrame, benchmark: DataFrame, coverage: float) -> DataFrame:
     """``doc_id, item_id, n_words, matched, changed_values`` for ``pairs(doc_id, item_id, shifts)``."""
     pairs = cut_lineage(pairs)
     needed = docs.sparkSession.sparkContext.broadcast(key_bitmap(pairs, F.xxhash64("doc_id")))
@@ -164,7 +225,7 @@ def _compared(pairs: DataFrame, docs: DataFrame, benchmark: DataFrame) -> DataFr
                 if text != last:
                     last, doc = text, _Words(text, known)
                 item = _Words(item_text, known)
-                found = _compare(item, doc, shifts)
+                found = _compare(item, doc, shifts, coverage * len(item.plain))
                 sizes.append(len(item.plain)), matched.append(found[0]), changed.append(found[1])
             yield pa.RecordBatch.from_arrays(
                 [batch["doc_id"], batch["item_id"], pa.array(sizes, pa.int32()), pa.array(matched, pa.int32()),
@@ -192,7 +253,7 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, coverage: float
     pairs = (_windows(docs, "doc_id", bitmap).join(items, "window").groupBy("doc_id", "item_id")
              .agg(F.collect_set(F.col("position") - F.col("item_position")).alias("shifts")))
     share = F.col("matched") / F.col("n_words")
-    return (_compared(pairs, docs, benchmark).withColumn("coverage", share).where(F.col("coverage") >= coverage)
+    return (_compared(pairs, docs, benchmark, coverage).withColumn("coverage", share).where(F.col("coverage") >= coverage)
             .groupBy("doc_id", "item_id")
             .agg(F.max(F.struct("coverage", "matched", "n_words", "changed_values")).alias("best"))
             .select("doc_id", "item_id", "best.n_words", "best.matched", "best.coverage", "best.changed_values"))

@@ -1,9 +1,8 @@
 """Erase users from the stored log, users and songplays datasets.
 
-Each dataset that holds rows of erased users is written without them to the session's checkpoint
-folder first and then replaced as a whole, so no file keeps such a row. The log, which names the users to
-erase, comes last: a run that stops midway is finished by running it again. If replacing a dataset
-fails, its remaining rows stay in the checkpoint folder and the error names the place.
+Each dataset that holds rows of erased users is replaced as a whole, so no file keeps such a row. The
+log, which names the users to erase, comes last. A run that is stopped at any point, also while a dataset
+is being replaced, is finished by running it again: all other rows are still there.
 """
 
 from __future__ import annotations
@@ -13,8 +12,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starloom import schemas
-from starloom.session import cut_lineage, remove_own_folder, scratch_path
-from starloom.sinks.datasets import read_dataset, write_dataset
+from starloom.session import cut_lineage
+from starloom.sinks.datasets import read_dataset
+from starloom.sinks.rewrites import finish_rewrite, rewrite_dataset
 
 CANCELLED = "Cancellation Confirmation"
 
@@ -32,20 +32,15 @@ def _erase(spark: SparkSession, path: str, schema: T.StructType, user_column: st
     is_erased = stored[user_column] == erased["erased_id"]
     removed = stored.join(erased, is_erased, "left_semi").count()
     if removed:
-        kept = scratch_path(spark, "not-erased")
-        stored.join(erased, is_erased, "left_anti").write.parquet(kept)
-        try:
-            write_dataset(spark.read.parquet(kept), path, partition_by)
-        except Exception as error:
-            error.add_note(f"{path} is incomplete; its remaining rows are in {kept}")
-            raise
-        remove_own_folder(spark, kept)
+        rewrite_dataset(stored.join(erased, is_erased, "left_anti"), path, partition_by)
     return removed, read_dataset(spark, path, schema).count()
 
 
 def erase_cancelled_users(spark: SparkSession, log_path: str, users_path: str, songplays_path: str) -> DataFrame:
     """Remove every row of users who cancelled from the three datasets. Returns ``table_name,
     rows_removed, rows_left`` for ``log``, ``users`` and ``songplays``; a second run removes nothing."""
+    for path, partition_by in ((log_path, []), (users_path, []), (songplays_path, ["year", "month"])):
+        finish_rewrite(spark, path, partition_by)
     log = spark.read.parquet(log_path)
     erased = cut_lineage(cancelled_users(log))
     counts = {

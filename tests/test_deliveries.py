@@ -3,12 +3,14 @@
 import csv
 import glob
 
+import pytest
 from pyspark.sql import functions as F
 
 from starloom import schemas
 from starloom.jobs.erasure import erase_cancelled_users
 from starloom.jobs.retail import run_retail_quarantine
 from starloom.plans.listening import dim_users, fact_songplays
+from starloom.sinks import rewrites
 from starloom.sinks.csv_files import read_csv_files, write_csv_files
 from starloom.sinks.datasets import read_dataset, write_dataset
 from tests.fixtures import CUSTOMER_LO, CUSTOMER_NY, ORDERS, SALESMAN_LO, SALESMAN_NY, catalog_frame, log_frame
@@ -73,3 +75,32 @@ def test_users_who_cancelled_are_erased_everywhere(spark, scratch):
         assert (found[name].rows_removed, found[name].rows_left) == (before[name].count() - len(stored), len(stored))
     assert found["log"].rows_removed and found["songplays"].rows_removed
     assert {r.rows_removed for r in erase_cancelled_users(spark, *paths).collect()} == {0}
+
+
+@pytest.mark.parametrize("stop_at", [0, 1, 2])
+def test_erasure_stopped_while_replacing_a_dataset_is_finished_by_the_next_run(spark, scratch, monkeypatch, stop_at):
+    log, catalog = log_frame(spark), catalog_frame(spark)
+    log = log.union(log.where("userId = '7'").limit(1).withColumn("page", F.lit("Cancellation Confirmation")))
+    paths = [f"{scratch}/{name}" for name in ("log", "users", "songplays")]
+    write_dataset(log, paths[0])
+    write_dataset(dim_users(log), paths[1])
+    write_dataset(fact_songplays(log, catalog), paths[2], ["year", "month"])
+    replaced = []
+
+    def stopped_write(rows, path, partition_by=()):
+        if len(replaced) == stop_at:  # old files are gone, new ones not yet there
+            write_dataset(rows.limit(0), path)
+            raise KeyboardInterrupt
+        replaced.append(path)
+        write_dataset(rows, path, partition_by)
+
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(rewrites, "write_dataset", stopped_write)
+        erase_cancelled_users(spark, *paths)
+    erase_cancelled_users(spark, *paths)
+    left = log.where("userId IS NULL OR userId <> '7'")
+    for rows, path in zip((left, dim_users(left), fact_songplays(left, catalog)), paths):
+        assert sorted(map(tuple, read_dataset(spark, path, rows.schema).collect()), key=repr) == \
+            sorted(map(tuple, rows.collect()), key=repr), path
+    for staged in glob.glob(f"{scratch}/*.rewrites/*/"):
+        assert spark.read.parquet(staged).count() == 0

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from starloom import schemas
 from starloom.sinks.catalog_tables import (create_table_if_absent, create_typed_table, create_zone,
                                            insert_by_position, replace_table, reset_zones)
-from starloom.sinks.datasets import merge_partitions, read_dataset, read_upserted, upsert_latest, write_dataset
+from starloom.sinks.datasets import merge_partitions, read_dataset, write_dataset
+from starloom.sinks.rewrites import upsert_latest
 
 
 def _files(folder):
@@ -66,7 +67,7 @@ def test_upsert_keeps_latest_per_key_and_other_keys(spark, scratch):
     batch = spark.createDataFrame([("a", "paid", 9), ("a", "free", 9), ("b", "paid", 1), ("c", None, 2)], schema)
     for _ in range(2):
         upsert_latest(batch, *how)
-        got = sorted(map(tuple, read_upserted(spark, *how).collect()))
+        got = sorted(map(tuple, spark.read.parquet(path).collect()))
         assert got == [("a", "paid", 9), ("b", "free", 5), ("c", None, 2)]
 
 

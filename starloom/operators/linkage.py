@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.operators.spelling import shortened
+from starloom.session import cut_lineage
 
 MISSING, DIFFERENT, CLOSE, SAME = -1, 0, 1, 2
 ROUNDS = 60
@@ -28,20 +29,31 @@ def _folded(name: str) -> Column:
     return F.lower(F.trim(F.col(name)))
 
 
+def _alike_names(a: DataFrame, b: DataFrame) -> DataFrame:
+    """Pairs of the distinct names in ``a`` and ``b`` that are within one error but for case."""
+    asked, known = (t.select(f"{side}_folded").where(f"{side}_folded IS NOT NULL").distinct()
+                    .withColumn("_key", F.explode(shortened(F.col(f"{side}_folded")))) for side, t in (("a", a), ("b", b)))
+    return (asked.join(known.hint("merge"), "_key").drop("_key")
+            .where(F.levenshtein("a_folded", "b_folded") <= 1).distinct())
+
+
 def _named_alike(a: DataFrame, b: DataFrame, fields: list[str]) -> DataFrame:
     """Pairs of ``a(a_folded, ...)`` and ``b(b_folded, ...)`` with names within one error but for case that
-    also agree in two of ``fields``, if any are given."""
-    def keys(side: str) -> Column:
-        names = shortened(F.col(f"{side}_folded"))
-        if not fields:
-            return names
-        return F.flatten(F.array(*(
-            F.when(F.col(f"{side}_{x}").isNotNull() & F.col(f"{side}_{y}").isNotNull(),
-                   F.transform(names, lambda k: F.xxhash64(k, F.lit(x), F.col(f"{side}_{x}"), F.lit(y), F.col(f"{side}_{y}"))))
-            .otherwise(F.array().cast("array<bigint>")) for x, y in combinations(fields, 2))))
+    also agree in two of ``fields``, if any are given. Rows of each should be distinct.
 
-    pairs = a.withColumn("_key", F.explode(keys("a"))).join(b.withColumn("_key", F.explode(keys("b"))), "_key").drop("_key")
-    return pairs.where(F.levenshtein("a_folded", "b_folded") <= 1).distinct()
+    Names are compared once each, however many persons have them. A pair that agrees in more than two
+    fields comes from the first two alone. Both sides are shuffled, as their size says little about how
+    large they become, and a table sent to every task passes through the driver.
+    """
+    named = a.hint("merge").join(_alike_names(a, b), "a_folded")
+    if not fields:
+        return named.join(b.hint("merge"), "b_folded")
+    found, before = [], F.lit(False)
+    for x, y in combinations(fields, 2):
+        agree = (F.col(f"a_{x}") == F.col(f"b_{x}")) & (F.col(f"a_{y}") == F.col(f"b_{y}"))
+        found.append(named.join(b.hint("merge"), (named["b_folded"] == b["b_folded"]) & agree & ~before).drop(named["b_folded"]))
+        before = before | F.coalesce(agree, F.lit(False))
+    return reduce(DataFrame.unionByName, found)
 
 
 def _chance(a: DataFrame, b: DataFrame, field: str) -> float:
@@ -104,7 +116,8 @@ def link_persons(a: DataFrame, b: DataFrame, key: str, name: str, fields: list[s
             F.col(f"a_{field}") != F.col(f"b_{field}"), DIFFERENT), F.lit(MISSING))
 
     pattern = F.array(F.when(equal, SAME).otherwise(CLOSE), *map(agreement, fields))
-    candidates = _named_alike(left, right, fields).select(f"a_{key}", f"b_{key}", pattern.alias("pattern"))
+    candidates = cut_lineage(_named_alike(left.distinct(), right.distinct(), fields)
+                             .select(f"a_{key}", f"b_{key}", pattern.alias("pattern")))
     counted = [(tuple(r["pattern"]), r["count"]) for r in candidates.groupBy("pattern").count().collect()]
     learned = [(list(p), x) for p, x in learn_agreement(counted, chance, pairs).items() if x > 0.5]
     likely = a.sparkSession.createDataFrame(learned, "pattern array<int>, probability double")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from starloom import schemas
 from starloom.jobs.log_repair import read_clean_log, read_quarantine, repair_log, store_log
-from starloom.operators.linkage import link_persons
+from starloom.operators.linkage import _named_alike, link_persons
 from starloom.plans.listening import fact_songplays
 from starloom.sinks.datasets import read_dataset, write_dataset
 from starloom.sinks.versions import new_version, publish, published_versions
@@ -76,3 +76,15 @@ def test_planted_duplicates_are_linked(spark):
     nobody = spark.createDataFrame([(1, None, None, None, None)], schema)
     assert link_persons(nobody, nobody, "id", "name", ["city", "agent", "grade"]).count() == 0
     assert link_persons(nobody.where(F.lit(False)), nobody, "id", "name", ["city", "agent", "grade"]).count() == 0
+
+
+def test_candidates_meet_once_and_not_on_the_driver(spark, scratch):
+    """Each pair comes once, however many fields agree, and no table of persons is sent to every task."""
+    people = [(i, f"ann{'e' * (i % 2)}", "NS"[i % 2], i % 3, i % 4) for i in range(24)]
+    for side in "ab":
+        spark.createDataFrame(people, ", ".join(f"{side}_{c}" for c in ("id int", "folded string", "x string", "y int", "z int"))
+                              ).write.parquet(f"{scratch}/{side}")
+    pairs = _named_alike(*(spark.read.parquet(f"{scratch}/{side}") for side in "ab"), ["x", "y", "z"])
+    assert "Broadcast" not in pairs._jdf.queryExecution().executedPlan().toString()
+    assert sorted((r.a_id, r.b_id) for r in pairs.collect()) == [
+        (p[0], q[0]) for p in people for q in people if sum(v == w for v, w in zip(p[2:], q[2:])) >= 2]

@@ -127,3 +127,18 @@ def test_no_table_is_left_over_a_bad_file(spark, scratch):
     with pytest.raises(Exception):
         register_csv_table(spark, table, f"{scratch}/bad.csv", schemas.SALESMAN)
     assert not spark.catalog.tableExists(table)
+
+
+@pytest.mark.parametrize("schema", [None, schemas.SONG_RECORD])
+def test_large_catalogs_are_read_some_folders_at_a_time(spark, scratch, monkeypatch, schema):
+    for i, folder in enumerate(("A/A/A", "A/A/B", "B/C/D", "B/C", "B/C/D/E")):
+        os.makedirs(f"{scratch}/song-data/{folder}", exist_ok=True)
+        for n in range(3):
+            with open(f"{scratch}/song-data/{folder}/{n}.json", "w") as f:
+                f.write(json.dumps({"song_id": f"{i}-{n}", "num_songs": 1, "title": " é  ", "year": 1990 + n}) + "\n")
+    whole = read_song_catalog(spark, scratch, schema=schema)
+    monkeypatch.setattr("starloom.sources.json_lines.FILES_AT_ONCE", 4)
+    parts = read_song_catalog(spark, scratch, schema=schema)
+    assert len(parts.inputFiles()) < len(whole.inputFiles())
+    assert parts.schema == whole.schema
+    assert sorted(map(str, parts.collect())) == sorted(map(str, whole.collect())) and parts.count() == 9

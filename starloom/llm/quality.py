@@ -5,6 +5,9 @@ logistic function of the difference of their strengths, which are linear in feat
 text. It is fitted on pairs of a good and a bad text by the logistic loss on their feature
 differences. A quantile of the fitted strengths, the share of bad texts among the labelled ones,
 becomes the threshold between bad and good.
+
+Every labelled text takes part. Tasks fit the model on equal parts of them, and the parts' weights are
+averaged. Scaling and threshold come from all of them together.
 """
 
 from __future__ import annotations
@@ -20,9 +23,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Labelled rows the model is fitted on, at most.
-LABELLED_ROWS = 20_000
+from starloom.operators.ordering import with_sort_position
+from starloom.session import cut_lineage
+
+#: Labelled rows that one task fits weights on, about.
+PART_ROWS = 20_000
+#: Pairs drawn for a part; more if it takes more for each of its rows to be in one.
 PAIRS = 100_000
+#: More labels than this are joined to the texts instead of broadcast.
+BROADCAST_LABELS = 1_000_000
 #: The score given to a text whose strength lies at the threshold.
 THRESHOLD_SCORE = 0.3
 
@@ -55,8 +64,11 @@ class PreferenceModel:
     weights: np.ndarray
     threshold: float
 
+    def scaled(self, features: np.ndarray) -> np.ndarray:
+        return np.clip((features - self.mean) / self.scale, -8, 8)
+
     def strengths(self, features: np.ndarray) -> np.ndarray:
-        return np.clip((features - self.mean) / self.scale, -8, 8) @ self.weights
+        return self.scaled(features) @ self.weights
 
     def scores(self, features: np.ndarray) -> np.ndarray:
         """From 0 to 1; ``THRESHOLD_SCORE`` at the threshold."""
@@ -65,51 +77,69 @@ class PreferenceModel:
         return 1 / (1 + np.exp(-np.clip(above + at_threshold, -500, 500)))
 
 
-def fit_preferences(features: np.ndarray, good: np.ndarray, seed: int = 5) -> PreferenceModel:
-    """Fit on rows of ``features`` marked ``good`` or not. Without both kinds, every text is good."""
-    width = features.shape[1]
-    good = good.astype(bool)
-    if good.all() or not good.any():
-        return PreferenceModel(np.zeros(width), np.ones(width), np.zeros(width), -1.0)
-    mean, scale = features.mean(axis=0), features.std(axis=0) + 1e-6
-    scaled = np.clip((features - mean) / scale, -8, 8)
+def fit_weights(rows: np.ndarray, good: np.ndarray, seed: int = 5) -> np.ndarray:
+    """Weights of the scaled features in ``rows``, marked ``good`` or not, of which there are both kinds.
+    Every row is in at least one pair."""
+    width, pairs = rows.shape[1], max(PAIRS, len(rows))
     draw = np.random.default_rng(seed)
-    better = draw.choice(np.flatnonzero(good), PAIRS)
-    worse = draw.choice(np.flatnonzero(~good), PAIRS)
-    differences = scaled[better] - scaled[worse]
+    better, worse = (np.resize(draw.permutation(np.flatnonzero(kind)), pairs) for kind in (good, ~good))
+    differences = rows[better] - rows[draw.permutation(worse)]
     weights = np.zeros(width)
     for _ in range(12):  # Newton steps of the penalised logistic loss
         doubt = 1 / (1 + np.exp(np.clip(differences @ weights, -500, 500)))
-        gradient = differences.T @ doubt / PAIRS - 1e-3 * weights
-        curvature = (differences * (doubt * (1 - doubt))[:, None]).T @ differences / PAIRS
+        gradient = differences.T @ doubt / pairs - 1e-3 * weights
+        curvature = (differences * (doubt * (1 - doubt))[:, None]).T @ differences / pairs
         weights += np.linalg.solve(curvature + 1e-3 * np.eye(width), gradient)
-    strengths = np.sort(scaled @ weights)
-    bad = np.count_nonzero(~good)
-    threshold = (strengths[bad - 1] + strengths[bad]) / 2
-    return PreferenceModel(mean, scale, weights, float(threshold))
+    return weights
 
 
 def _features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         found = [text_features(text.as_py()) for text in batch["text"]]
         yield pa.RecordBatch.from_arrays(
-            [pa.array(found, pa.list_(pa.float64())), batch["quality"]], ["features", "quality"])
-
-
-def learn_quality(docs: DataFrame, labels: DataFrame, rows: int = LABELLED_ROWS) -> PreferenceModel:
-    """Fit on at most ``rows`` rows of ``labels(doc_id, quality)``, the first by a hash of the id,
-    and the texts of ``docs(doc_id, text)``. Labels that are NULL or have no text are left out."""
-    chosen = (labels.where("quality IS NOT NULL AND doc_id IS NOT NULL")
-              .select("doc_id", F.col("quality").cast("int").alias("quality"))
-              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows))
-    found = (docs.select("doc_id", F.coalesce("text", F.lit("")).cast("binary").alias("text"))
-             .join(F.broadcast(chosen), "doc_id").select("text", "quality")
-             .mapInArrow(_features, "features array<double>, quality int").toArrow())
-    if not len(found):
-        return fit_preferences(np.zeros((0, len(text_features(b"")))), np.zeros(0))
-    order = np.lexsort(np.stack(found["features"].to_numpy()).T)  # rows arrive in any order
-    return fit_preferences(np.stack(found["features"].to_numpy())[order],
-                           found["quality"].to_numpy()[order])
+            [pa.array(found, pa.list_(pa.float64())), batch["quality"], batch["part"]], ["features", "quality", "part"])
+
+
+def _labelled_features(docs: DataFrame, labels: DataFrame, part_rows: int) -> DataFrame:
+    """``features, quality, part`` of all labelled texts."""
+    known = labels.where("quality IS NOT NULL AND doc_id IS NOT NULL")
+    count = known.count()
+    part = F.pmod(F.xxhash64("doc_id"), F.lit(max(1, round(count / part_rows)))).cast("int")
+    known = known.select("doc_id", F.col("quality").cast("int").alias("quality"), part.alias("part"))
+    return (docs.select("doc_id", F.coalesce("text", F.lit("")).cast("binary").alias("text"))
+            .join(F.broadcast(known) if count <= BROADCAST_LABELS else known, "doc_id").select("text", "quality", "part")
+            .mapInArrow(_features, "features array<double>, quality int, part int"))
+
+
+def learn_quality(docs: DataFrame, labels: DataFrame, part_rows: int = PART_ROWS) -> PreferenceModel:
+    """Fit on all rows of ``labels(doc_id, quality)`` and the texts of ``docs(doc_id, text)``. Labels that
+    are NULL or have no text are left out. Without both good and bad texts, every text is good."""
+    found = cut_lineage(_labelled_features(docs, labels, part_rows))
+    width = len(text_features(b""))
+    columns = [F.col("features")[i] for i in range(width)]
+    n, bad, *about = found.agg(F.count(F.lit(1)), F.count_if(F.col("quality") == 0),
+                               *map(F.avg, columns), *map(F.stddev_pop, columns)).first()
+    if bad in (0, n):
+        return PreferenceModel(np.zeros(width), np.ones(width), np.zeros(width), -1.0)
+    model = PreferenceModel(np.array(about[:width]), np.array(about[width:]) + 1e-6, np.zeros(width), 0.0)
+
+    def fit(part: pd.DataFrame) -> pd.DataFrame:
+        features, good = np.stack(part["features"]), part["quality"].to_numpy() != 0
+        order = np.lexsort((good, *features.T))  # rows arrive in any order
+        weights = [fit_weights(model.scaled(features)[order], good[order])] if 0 < good.sum() < len(good) else []
+        return pd.DataFrame({"weights": weights, "n": [len(part)] * len(weights)})
+
+    fitted = found.groupBy("part").applyInPandas(fit, "weights array<double>, n bigint").orderBy("n", "weights").collect()
+    if fitted:
+        model.weights = np.average([r.weights for r in fitted], axis=0, weights=[r.n for r in fitted])
+
+    @F.pandas_udf("double")
+    def strength(features: pd.Series) -> pd.Series:
+        return pd.Series(model.strengths(np.stack(features)) if len(features) else [], dtype="float64")
+
+    ranked = with_sort_position(found.select(strength("features").alias("strength")), [F.col("strength")], "place")
+    model.threshold = ranked.where(F.col("place").isin(bad, bad + 1)).agg(F.avg("strength")).first()[0]
+    return model
 
 
 def score_quality(docs: DataFrame, model: PreferenceModel) -> DataFrame:

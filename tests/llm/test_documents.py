@@ -11,7 +11,7 @@ from starloom.llm.contamination import TemplateWords, _compare, _Words, find_ben
 from starloom.llm.language_model import score_held_out
 from starloom.llm.mixture import mix_sources
 from starloom.llm.near_duplicates import near_duplicates
-from starloom.llm.quality import learn_quality, score_quality
+from starloom.llm.quality import learn_quality, score_quality, text_features
 from starloom.llm.repeated_lines import PerfectHash, remove_repeated_lines
 from starloom.llm.sharding import assign_shards
 from pyspark.sql import functions as F
@@ -210,6 +210,19 @@ def test_quality_on_held_out_rows(spark, empty):
     assert score_quality(empty, learn_quality(empty, table)).count() == 0
 
 
+def test_quality_is_learnt_from_every_label(spark):
+    """Only some rows, in parts of their own, show that shouting is bad; all labels set the threshold."""
+    texts = made_up_texts(300, 4)
+    rows = [(i, t.upper() if i % 3 == 0 else t, int(i % 3 > 0)) for i, t in enumerate(texts)]
+    table = spark.createDataFrame(rows, "doc_id int, text string, quality int")
+    model = learn_quality(table.drop("quality"), table.drop("text"), part_rows=50)
+    scored = score_quality(table, model).collect()
+    assert sum(r.quality_score < 0.3 for r in scored) == 100
+    assert all((r.quality_score >= 0.3) == bool(r.quality) for r in scored)
+    features = np.stack([text_features(r.text.encode()) for r in scored])
+    assert np.allclose(model.mean, features.mean(axis=0))
+
+
 def test_items_inside_tables_of_numbers():
     """A table of numbers shares windows with an item at every position, and long runs of dashes are words."""
     known = TemplateWords()

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from starloom import schemas
+from starloom.operators.dedup import distinct_row_counts
 from starloom.operators.sessions import gap_sessions
 from starloom.plans.listening import known_user_plays
 from starloom.streaming.log_ingest import KEEP_FILES_FOR
@@ -24,7 +25,8 @@ PARTS = "user_id string, start_ts bigint, end_ts bigint, plays bigint"
 
 def session_parts(log: DataFrame, gap_ms: int = GAP_MS) -> DataFrame:
     """The sessions that the plays of ``log`` form by themselves; identical rows count once."""
-    parts = gap_sessions(known_user_plays(log.distinct()), "userId", "ts", gap_ms)
+    plays = distinct_row_counts(known_user_plays(log), ["userId", "ts"], "plays_then")
+    parts = gap_sessions(plays, "userId", "ts", gap_ms, weight="plays_then")
     return parts.select(F.col("userId").alias("user_id"), F.col("session_start").alias("start_ts"),
                         F.col("session_end").alias("end_ts"), F.col("n").alias("plays"))
 

@@ -96,6 +96,8 @@ def test_distinct_row_counts_matches_brute_force(spark):
     got = {(r.k, r.ts): r.n for r in distinct_row_counts(df, ["k", "ts"]).collect()}
     expected = Counter((k, ts) for k, ts, _ in set(rows))
     assert got == dict(expected)
+    shifted = spark.createDataFrame([(1, "x", None), (1, None, "x"), (1, None, "x")], "k int, a string, b string")
+    assert distinct_row_counts(shifted, ["k"]).first().n == 2
 
 
 def test_union_by_position_aligns_types_and_names(spark):

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from starloom.functions.time import utc_date, utc_hour, year_month
 from starloom.operators.asof import join_latest
-from starloom.operators.dedup import distinct_row_counts
+from starloom.operators.dedup import distinct_row_counts, row_hash
 from starloom.operators.matching import catalog_keys
 from starloom.operators.ranking import top_k_with_ties
 from starloom.operators.runs import value_runs
@@ -101,12 +101,11 @@ def churned_users(log: DataFrame) -> DataFrame:
     rows = _known_rows(log)
     cancels = (rows.where(F.col("page") == CANCEL_PAGE)
                .groupBy("userId").agg(F.min("ts").alias("cancel_ts")))
-    # Only churned users' plays before their cancellation are de-duplicated: the join to one
-    # row per churned user filters before any wide shuffle.
-    before = (rows.where(F.col("page") == "NextSong")
+    # Plays are told apart by their hashes, so a busy user's whole rows never meet in one task.
+    before = (rows.where(F.col("page") == "NextSong").select("userId", "ts", row_hash(rows).alias("_row"))
               .join(cancels, "userId")
               .where(F.col("ts") < F.col("cancel_ts"))
-              .drop("cancel_ts").distinct()
+              .select("userId", "_row").distinct()
               .groupBy("userId").agg(F.count(F.lit(1)).alias("_plays")))
     return (cancels.join(before, "userId", "left")
             .select(F.col("userId").alias("user_id"), "cancel_ts",

@@ -1,13 +1,16 @@
 """Plan shapes: filters and column pruning reach the scan, no Python runs per row, no
 Cartesian products, and stored partitions are pruned on read-back."""
 
+import re
+
 import pytest
 
 from starloom import schemas
-from starloom.plans import listening
+from starloom.plans import activity, listening
 from starloom.queries import listening as L
 from starloom.queries import retail as R
 from starloom.sinks.datasets import read_dataset, write_dataset
+from starloom.streaming.live_sessions import session_parts
 from tests.compare import data_dir
 
 REPORTS = ["fact_songplays", "dim_users_history", "user_sessions", "listening_sessions_by_gap", "top_artists", "match_rate_by_month",
@@ -33,6 +36,12 @@ def test_play_filter_and_pruning_reach_the_scan(spark):
     assert "userAgent" not in read_schema and "firstName" in read_schema
 
 
+@pytest.mark.parametrize("report", [activity.churned_users, session_parts])
+def test_repeated_plays_are_found_without_moving_whole_rows(spark, report):
+    text = plan(report(spark.read.parquet(f"{data_dir('sf0.01')}/play_log.parquet")))
+    assert "userAgent" in text and not re.search(r"keys=\[[^\]]*userAgent", text)
+
+
 def test_partition_filters_on_read_back(spark, scratch):
     time = listening.dim_time(spark.read.parquet(f"{data_dir('sf0.01')}/play_log.parquet"))
     write_dataset(time, f"{scratch}/time", ["year", "month"])

@@ -6,7 +6,7 @@ import os
 from pyspark.sql import functions as F
 
 from starloom import schemas
-from starloom.jobs.incremental import add_log_increment
+from starloom.jobs.incremental import add_log_increment, add_log_increments
 from starloom.plans import listening, retail
 from starloom.sinks.datasets import read_dataset
 from starloom.streaming.log_ingest import start_log_ingest
@@ -53,6 +53,15 @@ def test_incremental_fact_is_idempotent(spark, scratch):
     assert stored == expected_fact(spark)
 
 
+def test_many_increments_are_stored_in_order_with_few_files(spark, scratch):
+    catalog, fact = catalog_frame(spark), f"{scratch}/songplays"
+    add_log_increments((log_frame(spark, wave) for wave in WAVES * 3), catalog, fact)
+    stored = sorted(map(tuple, read_dataset(spark, fact, schemas.SONGPLAYS).collect()), key=str)
+    assert stored == expected_fact(spark)
+    files = [name for _, _, names in os.walk(fact) for name in names if name.endswith(".parquet")]
+    assert len(files) <= len(stored)  # waves that come again add none
+
+
 def test_sales_summary_stream_equals_the_batch_summary(spark, scratch):
     c_lo, c_ny, orders, s_lo, s_ny = retail_frames(spark)
     customers = retail.merge_customers(c_lo, c_ny, False)

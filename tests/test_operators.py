@@ -6,7 +6,7 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from starloom.operators.dedup import distinct_row_counts
+from starloom.operators.dedup import distinct_row_counts, distinct_rows
 from starloom.operators.ordering import with_sort_position
 from starloom.operators.ranking import top_k_with_ties
 from starloom.operators.runs import value_runs
@@ -139,3 +139,15 @@ def test_gap_sessions_match_brute_force(spark, seed):
     df = spark.createDataFrame(events, "k string, ts long")
     got = sorted((tuple(r) for r in gap_sessions(df, "k", "ts", 1_800_000).collect()), key=str)
     assert got == brute_sessions(events, 1_800_000)
+
+
+def test_distinct_rows_moves_hashes_only_and_keeps_each_row_once(spark, scratch):
+    rows = [(i, f"text {i}" * 40, float(i)) for i in range(500)] + [(None, "a", 0.0), (None, "a", -0.0), (1, None, float("nan"))] * 2
+    rows += [(None, None, None), (None, "a", None)] * 3
+    spark.createDataFrame(rows, "id long, text string, size double").write.parquet(f"{scratch}/table")
+    table = spark.read.parquet(f"{scratch}/table")
+    found = distinct_rows(table)
+    assert sorted(map(str, found.collect())) == sorted(map(str, table.distinct().collect()))
+    assert found.count() == 504
+    # Only rows whose hash occurs again are dealt out anew.
+    assert found.select("*")._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1

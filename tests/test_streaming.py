@@ -62,6 +62,11 @@ def test_many_increments_are_stored_in_order_with_few_files(spark, scratch):
     assert len(files) <= len(stored)  # waves that come again add none
 
 
+def test_an_increment_without_matches_leaves_an_empty_dataset(spark, scratch):
+    add_log_increment(log_frame(spark, LOG[4:]), catalog_frame(spark), f"{scratch}/songplays")
+    assert read_dataset(spark, f"{scratch}/songplays", schemas.SONGPLAYS).count() == 0
+
+
 def test_sales_summary_stream_equals_the_batch_summary(spark, scratch):
     c_lo, c_ny, orders, s_lo, s_ny = retail_frames(spark)
     customers = retail.merge_customers(c_lo, c_ny, False)

@@ -117,3 +117,15 @@ def test_many_partition_values_get_one_file_per_folder(spark, scratch):
         if data:
             counts[os.path.relpath(root, f"{scratch}/songs")] = len(data)
     assert len(counts) == 120 and set(counts.values()) == {1}
+
+
+def test_small_folders_are_read_back_with_their_values(spark, scratch):
+    path, schema = f"{scratch}/songs", "song_id string, artist_id string, year int"
+    write_dataset(spark.createDataFrame([("old", "gone", 1)], schema), path, ["artist_id", "year"], many_partition_values=True)
+    rows = [("S1", "a/b=c%20 é", 1999), ("S2", None, 2000), ("S3", "x", None), ("S4", "x", 2001), (None, "x", 2001)]
+    write_dataset(spark.createDataFrame(rows, schema), path, ["artist_id", "year"], many_partition_values=True)
+    found = read_dataset(spark, path, spark.createDataFrame([], schema).schema)
+    assert sorted(map(tuple, found.collect()), key=str) == sorted(rows, key=str)
+    # Hadoop's own writer adds a checksum file, and starts processes, for each file.
+    assert not [n for folder, _, names in os.walk(f"{path}/artist_id=x") for n in names if n.endswith(".crc")]
+    assert not os.path.exists(f"{path}/_temporary")

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starloom.operators.dedup import distinct_row_counts, distinct_rows
+from starloom.operators.matching import match_plays
 from starloom.operators.ordering import with_sort_position
 from starloom.operators.ranking import top_k_with_ties
 from starloom.operators.runs import value_runs
@@ -151,3 +152,14 @@ def test_distinct_rows_moves_hashes_only_and_keeps_each_row_once(spark, scratch)
     assert found.count() == 504
     # Only rows whose hash occurs again are dealt out anew.
     assert found.select("*")._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+
+
+def test_songs_match_as_plain_equality_and_names_are_not_shuffled(spark):
+    plays = spark.createDataFrame([(1, "A", "x", 0.0), (2, "A", "x", float("nan")), (3, None, "x", 1.0), (4, "Ax", "", 1.0),
+                                   (5, "A", "x ", 0.0)], "ts long, artist string, song string, length double")
+    catalog = spark.createDataFrame([("S1", "A", "x", -0.0), ("S2", "A", "x", float("nan")), ("S3", None, "x", 1.0),
+                                     ("S4", "A", "x", 1.0)], "song_id string, artist_name string, title string, duration double")
+    found = match_plays(plays, catalog).select("ts", "song_id")
+    assert sorted(map(tuple, found.collect())) == [(1, "S1"), (2, "S2")]
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert "artist" not in next(line for line in plan.splitlines() if "Join" in line)

@@ -40,6 +40,14 @@ def test_catalog_reads_exactly_three_levels(spark, scratch):
     assert [r.song_id for r in subtree] == ["SO1", "SO1"]
 
 
+def test_one_subfolder_is_listed_as_one_path(spark, scratch):
+    for name in ("TR1", "TR2", "TR3"):
+        _write(f"{scratch}/song-data/A/A/A/{name}.json", _song(name))
+    subtree = read_song_catalog(spark, scratch, "A/A/A", schemas.SONG_RECORD)
+    assert subtree.count() == 3
+    assert "InMemoryFileIndex(1 paths)" in subtree._jdf.queryExecution().executedPlan().toString()
+
+
 def test_log_reads_day_files_only(spark, scratch):
     _write(f"{scratch}/log-data/2019-01-01-events.json",
            json.dumps({"ts": 1, "userId": "", "page": "NextSong", "length": 2.5}) + "\n")

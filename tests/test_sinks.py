@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from starloom import schemas
 from starloom.sinks.catalog_tables import (create_table_if_absent, create_typed_table, create_zone,
                                            insert_by_position, replace_table, reset_zones)
-from starloom.sinks.datasets import merge_partitions, read_dataset, write_dataset
+from starloom.sinks.datasets import merge_partitions, read_dataset, stored_row_count, write_dataset
 from starloom.sinks.rewrites import upsert_latest
 
 
@@ -129,3 +129,15 @@ def test_small_folders_are_read_back_with_their_values(spark, scratch):
     # Hadoop's own writer adds a checksum file, and starts processes, for each file.
     assert not [n for folder, _, names in os.walk(f"{path}/artist_id=x") for n in names if n.endswith(".crc")]
     assert not os.path.exists(f"{path}/_temporary")
+
+
+def test_stored_rows_are_counted_without_hidden_files(spark, scratch):
+    rows = spark.createDataFrame([(i, f"a{i % 3}", i % 2) for i in range(20)], "n int, artist string, year int")
+    for name, columns in (("parts", ["artist", "year"]), ("plain", [])):
+        path = f"{scratch}/{name}"
+        write_dataset(rows, path, columns)
+        rows.write.parquet(f"{path}/_temporary/0")
+        assert stored_row_count(spark, path, rows.schema).collect() == [(20,)]
+        assert stored_row_count(spark, path, rows.schema).first()[0] == read_dataset(spark, path, rows.schema).count()
+    write_dataset(rows.limit(0), f"{scratch}/none", ["year"])
+    assert stored_row_count(spark, f"{scratch}/none", rows.schema).collect() == [(0,)]

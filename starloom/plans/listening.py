@@ -134,15 +134,15 @@ def join_time_dimension(log: DataFrame, time: DataFrame) -> DataFrame:
     return p.join(time.select("ts", "year", "month"), "ts", "inner")
 
 
+# The time dimension comes last: the rows are then dealt out by ts, which also brings equal rows together.
 FACT_SQL = """
 WITH heard AS (
-    SELECT ts, year, month, userId, level, sessionId, userAgent, artist, song, length
-    FROM {plays} JOIN {time} USING (ts)
+    SELECT ts, userId, level, sessionId, userAgent, song_id, artist_id, artist_location
+    FROM {plays} JOIN {songs} USING ({same_song})
 )
 SELECT DISTINCT ts, year, month, userId AS user_id, level, song_id, artist_id,
        sessionId AS session_id, artist_location, userAgent AS user_agent
-FROM heard JOIN (SELECT song_id, artist_id, artist_location, artist_name, title, duration FROM {songs})
-  ON {same_song}
+FROM heard JOIN {time} USING (ts)
 """
 
 
@@ -152,8 +152,7 @@ def fact_songplays_sql(log: DataFrame, catalog: DataFrame) -> DataFrame:
     spark = log.sparkSession
     suffix = uuid.uuid4().hex[:10]
     names = {"plays": f"plays_{suffix}", "songs": f"songs_{suffix}", "time": f"time_{suffix}"}
-    plays(log).createOrReplaceTempView(names["plays"])
-    catalog.createOrReplaceTempView(names["songs"])
+    with_song_hash(plays(log), PLAY_KEYS).createOrReplaceTempView(names["plays"])
+    with_song_hash(catalog, CATALOG_KEYS).createOrReplaceTempView(names["songs"])
     dim_time(log).createOrReplaceTempView(names["time"])
-    same_song = " AND ".join(f"{p} = {c}" for p, c in zip(PLAY_KEYS, CATALOG_KEYS))
-    return spark.sql(FACT_SQL.format(**names, same_song=same_song))
+    return spark.sql(FACT_SQL.format(**names, same_song=", ".join(SONG_HASH)))

@@ -49,3 +49,14 @@ def test_partition_filters_on_read_back(spark, scratch):
     text = plan(stored)
     assert "PartitionFilters: [isnotnull(year" in text and "(month" in text
     assert stored.count() == time.where("year = 2019 AND month = 3").count()
+
+
+def test_fact_in_sql_moves_whole_rows_once(spark):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        text = plan(L.sql_over_views(spark, data_dir("sf0.01")))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    dealt = re.findall(r"hashpartitioning\(([^)]*)\)", text)
+    assert dealt and not any("gent" in keys or "artist" in keys for keys in dealt), dealt

@@ -17,6 +17,8 @@ from starloom.sinks.datasets import read_dataset
 from starloom.sinks.rewrites import finish_rewrite, rewrite_dataset
 
 CANCELLED = "Cancellation Confirmation"
+#: Ids of erased users that are sent to every task, so that the rows of the datasets stay where they are read.
+BROADCAST_USERS = 2_000_000
 
 
 def cancelled_users(log: DataFrame) -> DataFrame:
@@ -43,6 +45,8 @@ def erase_cancelled_users(spark: SparkSession, log_path: str, users_path: str, s
         finish_rewrite(spark, path, partition_by)
     log = spark.read.parquet(log_path)
     erased = cut_lineage(cancelled_users(log))
+    if erased.count() <= BROADCAST_USERS:
+        erased = F.broadcast(erased)
     counts = {
         "songplays": _erase(spark, songplays_path, schemas.SONGPLAYS, "user_id", erased, ["year", "month"]),
         "users": _erase(spark, users_path, schemas.USERS, "user_id", erased, []),

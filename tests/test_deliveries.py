@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starloom import schemas
+from starloom.jobs import erasure
 from starloom.jobs.erasure import erase_cancelled_users
 from starloom.jobs.retail import run_retail_quarantine
 from starloom.plans.listening import dim_users, fact_songplays
@@ -77,6 +78,23 @@ def test_users_who_cancelled_are_erased_everywhere(spark, scratch):
     assert {r.rows_removed for r in erase_cancelled_users(spark, *paths).collect()} == {0}
 
 
+def test_rows_stay_where_they_are_read_while_users_are_erased(spark, scratch, monkeypatch):
+    log = log_frame(spark)
+    log = log.union(log.where("userId = '7'").limit(1).withColumn("page", F.lit("Cancellation Confirmation")))
+    paths = [f"{scratch}/{name}" for name in ("log", "users", "songplays")]
+    for rows, path in zip((log, dim_users(log), fact_songplays(log, catalog_frame(spark))), paths):
+        write_dataset(rows, path)
+    plans = []
+    monkeypatch.setattr(erasure, "rewrite_dataset", lambda rows, *_: plans.append(rows._jdf.queryExecution().executedPlan().toString()))
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        erase_cancelled_users(spark, *paths)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert len(plans) == 3 and not any("Exchange hashpartitioning" in plan for plan in plans)
+
+
 @pytest.mark.parametrize("stop_at", [0, 1, 2])
 def test_erasure_stopped_while_replacing_a_dataset_is_finished_by_the_next_run(spark, scratch, monkeypatch, stop_at):
     log, catalog = log_frame(spark), catalog_frame(spark)

@@ -12,6 +12,7 @@ from starloom.queries import retail as R
 from starloom.sinks.datasets import read_dataset, write_dataset
 from starloom.streaming.live_sessions import session_parts
 from tests.compare import data_dir
+from tests.fixtures import catalog_frame, log_frame
 
 REPORTS = ["fact_songplays", "dim_users_history", "user_sessions", "listening_sessions_by_gap", "top_artists", "match_rate_by_month",
            "churned_users", "sales_summary_matched", "sales_summary_outer", "orders_orphans"]
@@ -55,7 +56,7 @@ def test_fact_in_sql_moves_whole_rows_once(spark):
     before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
-        text = plan(L.sql_over_views(spark, data_dir("sf0.01")))
+        text = plan(listening.fact_songplays_sql(log_frame(spark), catalog_frame(spark)))
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
     dealt = re.findall(r"hashpartitioning\(([^)]*)\)", text)
